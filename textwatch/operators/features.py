@@ -59,8 +59,12 @@ def add_terms(df: DataFrame, text_col: str = "text", out: str = "terms", spec: T
 
 
 def terms_stage(spec: TermSpec, text_col: str = "text", out: str = "_terms") -> SQLTransformer:
-    """The same term extraction as a saveable, stream-safe Spark ML stage."""
-    tok = stop_filter_sql(tokens_sql(f"`{text_col}`"), spec.stop_words)
+    """The same term extraction as a saveable, stream-safe Spark ML stage.
+
+    Null text gives an empty term array (a zero vector that scores by the intercept), so
+    the stage is safe whatever order the optimizer evaluates filters in.
+    """
+    tok = stop_filter_sql(tokens_sql(f"coalesce(`{text_col}`, '')"), spec.stop_words)
     grams = ngrams_sql("_tok", spec.ngram_min, spec.ngram_max)
     inner = f"SELECT *, {tok} AS _tok FROM __THIS__"
     return SQLTransformer(statement=f"SELECT *, {grams} AS {out} FROM ({inner})")
@@ -170,3 +174,46 @@ def vector_stages(vocabulary: list[str], idf: list[float], terms_col: str = "_te
     scale = ElementwiseProduct(scalingVec=DenseVector(idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol=out)
     return [counts, scale, norm]
+
+
+def approx_vocabulary(
+    terms_df: DataFrame,
+    key_col: str,
+    max_features: int = 20_000,
+    counters: int = 20_000,
+    shards: int = 16,
+) -> DataFrame:
+    """Approximate top-``max_features`` terms from bounded frequent-item summaries.
+
+    Rows are hashed by key into ``shards``; each shard keeps a Misra-Gries summary of
+    ``counters`` counters (its counts less the ``counters + 1``-th largest count, positives
+    only), the summaries are added per term and pruned the same way once more. Every
+    estimate undercounts the true occurrences by at most ``N / (counters + 1)`` for N total
+    occurrences, and only ``shards * counters`` rows reach the merge. Returns ``term,
+    term_index, est`` for the largest estimates (ties by term), indexed alphabetically.
+    """
+    occ = explode_terms(terms_df.withColumn("_shard", F.pmod(F.xxhash64(key_col), F.lit(shards))), "terms", "_shard")
+    per_shard = occ.groupBy("_shard", "term").agg(F.count(F.lit(1)).alias("_c"))
+    rank = Window.partitionBy("_shard").orderBy(F.desc("_c"), F.asc("term"))
+    cut = F.max(F.when(F.col("_rk") == counters + 1, F.col("_c"))).over(Window.partitionBy("_shard"))
+    summaries = (
+        per_shard.withColumn("_rk", F.row_number().over(rank))
+        .withColumn("_cut", F.coalesce(cut, F.lit(0)))
+        .where(F.col("_rk") <= counters)
+        .select("term", (F.col("_c") - F.col("_cut")).alias("_c"))
+        .where(F.col("_c") > 0)
+    )
+    merged = summaries.groupBy("term").agg(F.sum("_c").alias("_c"))
+    kth = merged.orderBy(F.desc("_c"), F.asc("term")).offset(counters).limit(1).collect()
+    floor = kth[0]["_c"] if kth else 0
+    top = (
+        merged.select("term", (F.col("_c") - F.lit(floor)).alias("est"))
+        .where(F.col("est") > 0)
+        .orderBy(F.desc("est"), F.asc("term"))
+        .limit(max_features)
+    )
+    return top.select(
+        "term",
+        (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_index"),
+        F.col("est").cast("long").alias("est"),
+    )

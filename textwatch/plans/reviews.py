@@ -319,3 +319,88 @@ def language_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("label").cast("int").alias("actual"), F.when(F.col("p") > 0.5, 1).otherwise(0).alias("predicted")
     )
     return classification_report(confusion_cells(scored, classes=[0, 1]))
+
+
+# ---------------------------------------------------------------- vocabulary drift
+
+
+def vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 20,000-term vocabulary of the training reviews from bounded summaries."""
+    return feat.approx_vocabulary(train_terms(spark, data_dir), "review_id", 20_000)
+
+
+def _request_terms(spark: SparkSession, data_dir: str, spec: feat.TermSpec = feat.TermSpec()) -> DataFrame:
+    requests = read_table(spark, data_dir, "requests").where(~is_blank("text"))
+    return feat.add_terms(requests.select("request_id", "received_at", "text"), "text", "terms", spec)
+
+
+def oov_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, the share of request term occurrences outside the trained vocabulary."""
+    vocab = feat.build_vocabulary(train_terms(spark, data_dir), 20_000).select("term", F.lit(True).alias("_known"))
+    terms = _request_terms(spark, data_dir).withColumn("day", F.to_date("received_at"))
+    rows = terms.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+    occ = (
+        feat.explode_terms(terms, "terms", "day")
+        .join(F.broadcast(vocab), "term", "left")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n_terms"), F.count(F.when(F.col("_known").isNull(), 1)).alias("n_oov"))
+    )
+    return (
+        rows.join(occ, "day", "left")
+        .select(
+            "day",
+            "n_rows",
+            F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),
+            F.coalesce("n_oov", F.lit(0)).cast("long").alias("n_oov"),
+        )
+        .withColumn("oov_share", F.try_divide(F.col("n_oov").cast("double"), F.col("n_terms").cast("double")))
+        .orderBy("day")
+    )
+
+
+def term_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival week, categorical PSI of request word shares against the training reviews."""
+    from textwatch.operators import drift
+
+    expected = feat.explode_terms(feat.filtered_tokens(train_rows(spark, data_dir), "text", "terms"), "terms").select(
+        F.col("term").alias("value")
+    )
+    requests = read_table(spark, data_dir, "requests").where(~is_blank("text"))
+    weekly = feat.filtered_tokens(requests, "text", "terms").select(
+        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.explode_outer("terms").alias("value")
+    )
+    psi = drift.psi_categorical(expected, weekly, groups=["week_start"])
+    return psi.select("week_start", F.col("n_actual").alias("n_words"), "psi").orderBy("week_start")
+
+
+PROBABILITY_EDGES = tuple(i / 10 for i in range(11))
+
+
+def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival week, PSI and KS of the model's deceptive probability on requests
+    against its distribution on the review holdout (ten fixed probability bins)."""
+    from textwatch.operators import drift
+
+    _, model = review_model(spark, data_dir)
+    holdout = holdout_predictions(spark, data_dir, model).select(F.col("p").alias("value"))
+    weekly = scored_requests(spark, data_dir).select(
+        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.col("_p1").alias("value")
+    )
+    psi = drift.psi_numeric(holdout, weekly, list(PROBABILITY_EDGES), groups=["week_start"])
+    ks = drift.ks_two_sample(holdout, weekly, groups=["week_start"])
+    return psi.join(ks, "week_start").select(
+        "week_start", "psi", "n_expected", "n_actual", F.col("d").alias("ks_d"), F.col("p").alias("ks_p"), F.col("method").alias("ks_method")
+    ).orderBy("week_start")
+
+
+def tfidf_reference_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit tf-idf weights of every review with the 318-word English stop list of the
+    original scikit-learn pipeline instead of Spark's 181-word list."""
+    from textwatch.functions.stopwords import SKLEARN_ENGLISH_STOP_WORDS
+
+    spec = feat.TermSpec(stop_words=tuple(SKLEARN_ENGLISH_STOP_WORDS))
+    terms = feat.add_terms(train_rows(spark, data_dir), "text", "terms", spec)
+    vocab = feat.build_vocabulary(terms, 20_000)
+    weights = feat.idf_table(terms, vocab)
+    texts = feat.add_terms(_review_texts(spark, data_dir), "text", "terms", spec)
+    return feat.tfidf_long(texts, weights, ["review_id"])
