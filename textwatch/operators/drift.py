@@ -50,6 +50,11 @@ def finite(col: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def _count(weight: str | None):
+    """Rows, or the sum of a count column when the input is already aggregated."""
+    return F.sum(weight) if weight else F.count(F.lit(1))
+
+
 def _keyed(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Give key-less comparisons one constant key, so every path joins on keys."""
     if keys:
@@ -115,6 +120,7 @@ def histogram(
     keys: Sequence[str] = (),
     groups: Sequence[str] = (),
     edges_from: DataFrame | None = None,
+    weight: str | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Bin counts of both sides on the baseline's edges.
 
@@ -133,7 +139,7 @@ def histogram(
         .join(edges, keys)
         .withColumn("bin", _bin_of(k))
         .groupBy(*keys, "bin")
-        .agg(F.count(F.lit(1)).alias("n_expected"))
+        .agg(_count(weight).alias("n_expected"))
     )
     act = (
         actual.where(finite(F.col("value")))
@@ -141,8 +147,8 @@ def histogram(
         .join(edges, keys)
         .withColumn("bin", _bin_of(k))
     )
-    act_counts = act.where(F.col("bin").isNotNull()).groupBy(*keys, *groups, "bin").agg(F.count(F.lit(1)).alias("n_actual"))
-    out_counts = act.where(F.col("bin").isNull()).groupBy(*keys, *groups).agg(F.count(F.lit(1)).alias("n_out_of_range"))
+    act_counts = act.where(F.col("bin").isNotNull()).groupBy(*keys, *groups, "bin").agg(_count(weight).alias("n_actual"))
+    out_counts = act.where(F.col("bin").isNull()).groupBy(*keys, *groups).agg(_count(weight).alias("n_out_of_range"))
     frame = _frame(expected, actual, keys, groups)
     lower = F.element_at(F.array(*[F.col(c) for c in _edge_columns(k)]), F.col("bin"))
     upper = F.element_at(F.array(*[F.col(c) for c in _edge_columns(k)]), F.col("bin") + 1)
@@ -204,9 +210,13 @@ def psi_numeric(
     bins: int | Sequence[float] = 10,
     keys: Sequence[str] = (),
     groups: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """``keys..., groups..., psi, n_expected, n_actual, n_out_of_range`` per comparison."""
-    bins_df, frame, _ = histogram(expected, actual, bins, keys, groups)
+    """``keys..., groups..., psi, n_expected, n_actual, n_out_of_range`` per comparison.
+
+    With ``weight``, each input row stands for that many values (pre-aggregated counts).
+    """
+    bins_df, frame, _ = histogram(expected, actual, bins, keys, groups, weight=weight)
     by = [*keys, *groups]
     if not by:
         bins_df = bins_df.withColumn(_CONST, F.lit(0))
@@ -219,7 +229,7 @@ def psi_numeric(
 # ---------------------------------------------------------------- categories
 
 
-def category_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = ()) -> DataFrame:
+def category_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``keys..., groups..., value, n_expected, n_actual`` over the union of categories.
 
     Each comparison gets every baseline category of its key (absent ones count 0), so the
@@ -229,8 +239,8 @@ def category_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str]
     expected, actual, keys = _keyed(expected, actual, keys)
     groups = list(groups)
     value = F.col("value").cast("string")
-    exp = expected.where(F.col("value").isNotNull()).groupBy(*keys, value.alias("value")).agg(F.count(F.lit(1)).alias("n_expected"))
-    act = actual.where(F.col("value").isNotNull()).groupBy(*keys, *groups, value.alias("value")).agg(F.count(F.lit(1)).alias("n_actual"))
+    exp = expected.where(F.col("value").isNotNull()).groupBy(*keys, value.alias("value")).agg(_count(weight).alias("n_expected"))
+    act = actual.where(F.col("value").isNotNull()).groupBy(*keys, *groups, value.alias("value")).agg(_count(weight).alias("n_actual"))
     frame = _frame(expected, actual, keys, groups)
     exp_per_group = frame.join(exp, keys) if groups else exp
     cells = exp_per_group.join(act, [*keys, *groups, "value"], "full_outer").select(
@@ -254,10 +264,10 @@ def category_shares(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def psi_categorical(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = ()) -> DataFrame:
+def psi_categorical(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``keys..., groups..., psi, n_categories, n_expected, n_actual`` per comparison."""
     by = [*keys, *groups]
-    cells = category_counts(expected, actual, keys, groups)
+    cells = category_counts(expected, actual, keys, groups, weight)
     if not by:
         cells = cells.withColumn(_CONST, F.lit(0))
         by = [_CONST]
@@ -299,14 +309,15 @@ def ks_two_sample(
     keys: Sequence[str] = (),
     groups: Sequence[str] = (),
     rows_per_task: int = KS_ROWS_PER_TASK,
+    weight: str | None = None,
 ) -> DataFrame:
     """``keys..., groups..., d, p, n1, n2, method`` per comparison (n1 baseline, n2 actual)."""
     expected, actual, keys = _keyed(expected, actual, keys)
     groups = list(groups)
     frame = _frame(expected, actual, keys, groups)
     v = F.col("value").cast("double")
-    base = expected.where(finite(F.col("value"))).groupBy(*keys, v.alias("value")).agg(F.count(F.lit(1)).alias("_cb"))
-    act = actual.where(finite(F.col("value"))).groupBy(*keys, *groups, v.alias("value")).agg(F.count(F.lit(1)).alias("_ca"))
+    base = expected.where(finite(F.col("value"))).groupBy(*keys, v.alias("value")).agg(_count(weight).alias("_cb"))
+    act = actual.where(finite(F.col("value"))).groupBy(*keys, *groups, v.alias("value")).agg(_count(weight).alias("_ca"))
     n_base = base.groupBy(*keys).agg(F.sum("_cb").alias("n1"))
     n_act = act.groupBy(*keys, *groups).agg(F.sum("_ca").alias("n2"))
 

@@ -173,31 +173,32 @@ def rating_drift_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- over time
 
 
-def daily_drift(rows: DataFrame, day_col: str, baseline: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
-    """Per (day, feature): PSI and KS of each day's values against a frozen baseline.
-
-    ``rows`` and ``baseline`` hold one column per feature; ``day_col`` groups ``rows``.
-    """
-    def long_numeric(df, *keep):
-        arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in numeric])
-        return df.select(*keep, F.inline(arr))
-
-    def long_categorical(df, *keep):
-        arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in categorical])
-        return df.select(*keep, F.inline(arr))
-
+def long_features(df: DataFrame, features: tuple[str, ...], kind: str, *keep: str) -> DataFrame:
+    """``keep..., feature, value``: one row per input row and feature."""
+    arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast(kind).alias("value")) for f in features])
+    return df.select(*keep, F.inline(arr))
+
+
+def daily_drift_long(
+    numeric_base: DataFrame | None,
+    numeric_days: DataFrame | None,
+    cat_base: DataFrame | None,
+    cat_days: DataFrame | None,
+    day_col: str,
+    weight: str | None = None,
+) -> DataFrame:
+    """Per (day, feature) drift from long-form ``feature, value`` inputs (optionally counted)."""
     out = None
-    if numeric:
-        exp, act = long_numeric(baseline), long_numeric(rows, day_col)
-        psi = drift.psi_numeric(exp, act, 10, keys=["feature"], groups=[day_col])
-        ks = drift.ks_two_sample(exp, act, keys=["feature"], groups=[day_col])
+    if numeric_base is not None:
+        exp, act = numeric_base, numeric_days
+        psi = drift.psi_numeric(exp, act, 10, keys=["feature"], groups=[day_col], weight=weight)
+        ks = drift.ks_two_sample(exp, act, keys=["feature"], groups=[day_col], weight=weight)
         out = psi.join(ks, ["feature", day_col]).select(
             day_col, "feature", "psi", F.col("n_expected").alias("n_baseline"), F.col("n_actual").alias("n_day"),
             "n_out_of_range", F.col("d").alias("ks_d"), F.col("p").alias("ks_p"), F.col("method").alias("ks_method"),
         )
-    if categorical:
-        exp, act = long_categorical(baseline), long_categorical(rows, day_col)
-        cat = drift.psi_categorical(exp, act, keys=["feature"], groups=[day_col]).select(
+    if cat_base is not None:
+        cat = drift.psi_categorical(cat_base, cat_days, keys=["feature"], groups=[day_col], weight=weight).select(
             day_col, "feature", "psi", F.col("n_expected").alias("n_baseline"), F.col("n_actual").alias("n_day"),
             F.lit(0).cast("long").alias("n_out_of_range"), F.lit(None).cast("double").alias("ks_d"),
             F.lit(None).cast("double").alias("ks_p"), F.lit(None).cast("string").alias("ks_method"),
@@ -206,6 +207,18 @@ def daily_drift(rows: DataFrame, day_col: str, baseline: DataFrame, numeric: tup
     return out
 
 
+def daily_drift(rows: DataFrame, day_col: str, baseline: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
+    """Per (day, feature): PSI and KS of each day's values against a frozen baseline.
+
+    ``rows`` and ``baseline`` hold one column per feature; ``day_col`` groups ``rows``.
+    """
+    nb = long_features(baseline, numeric, "double") if numeric else None
+    nd = long_features(rows, numeric, "double", day_col) if numeric else None
+    cb = long_features(baseline, categorical, "string") if categorical else None
+    cd = long_features(rows, categorical, "string", day_col) if categorical else None
+    return daily_drift_long(nb, nd, cb, cd, day_col)
+
+
 def request_features(df: DataFrame) -> DataFrame:
     """The monitored request features, plus the UTC arrival day."""
     return df.select(

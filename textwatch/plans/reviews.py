@@ -381,10 +381,16 @@ def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     against its distribution on the review holdout (ten fixed probability bins)."""
     from textwatch.operators import drift
 
+    from textwatch.session import work_dir
+
     _, model = review_model(spark, data_dir)
-    holdout = holdout_predictions(spark, data_dir, model).select(F.col("p").alias("value"))
-    weekly = scored_requests(spark, data_dir).select(
-        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.col("_p1").alias("value")
+    work_dir(spark)
+    # Scores feed several aggregations; materialise them once instead of re-scoring per branch.
+    holdout = holdout_predictions(spark, data_dir, model).select(F.col("p").alias("value")).checkpoint(eager=True)
+    weekly = (
+        scored_requests(spark, data_dir)
+        .select(F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.col("_p1").alias("value"))
+        .checkpoint(eager=True)
     )
     psi = drift.psi_numeric(holdout, weekly, list(PROBABILITY_EDGES), groups=["week_start"])
     ks = drift.ks_two_sample(holdout, weekly, groups=["week_start"])
