@@ -288,3 +288,122 @@ def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir).select(F.to_date("ts").alias("day"), "value")
     baseline = ev.where(F.col("day").between(F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 1, 7))))
     return daily_drift(ev, "day", baseline, ("value",), ()).drop("feature").orderBy("day")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain-SQL restatements of some jobs, over views named like the tables, used to test
+# the Spark jobs against an independent engine.
+
+
+def _psi_numeric_sql(exp_sql: str, act_sql: str, edges_sql: str | None = None, k: int = 10) -> str:
+    ranges = (
+        edges_sql
+        or f"""SELECT i, CASE WHEN i = {k} THEN hi ELSE lo + i * ((hi - lo) / {float(k)}) END AS edge
+  FROM (SELECT CASE WHEN count(*) = 0 THEN 0.0 WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+               CASE WHEN count(*) = 0 THEN 1.0 WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+        FROM e) r, range(0, {k + 1}) t(i)"""
+    )
+    return f"""
+WITH e AS ({exp_sql}), a AS ({act_sql}),
+edges AS ({ranges}),
+lim AS (SELECT min(edge) AS lo, max(edge) AS hi, max(i) AS k FROM edges),
+eb AS (SELECT 1 + (SELECT count(*) FROM edges, lim WHERE i BETWEEN 1 AND lim.k - 1 AND edge <= v) AS bin
+       FROM e, lim WHERE v >= lim.lo AND v <= lim.hi),
+ab AS (SELECT 1 + (SELECT count(*) FROM edges, lim WHERE i BETWEEN 1 AND lim.k - 1 AND edge <= v) AS bin
+       FROM a, lim WHERE v >= lim.lo AND v <= lim.hi),
+bins AS (SELECT i AS bin FROM edges, lim WHERE i BETWEEN 1 AND lim.k),
+cnt AS (SELECT bins.bin,
+               (SELECT count(*) FROM eb WHERE eb.bin = bins.bin) AS ne,
+               (SELECT count(*) FROM ab WHERE ab.bin = bins.bin) AS na
+        FROM bins),
+tot AS (SELECT sum(ne) AS te, sum(na) AS ta FROM cnt),
+sh AS (SELECT CASE WHEN ne = 0 THEN 1e-8 ELSE ne / te END AS se,
+              CASE WHEN na = 0 THEN 1e-8 ELSE na / ta END AS sa FROM cnt, tot)
+SELECT CASE WHEN (SELECT te FROM tot) > 0 AND (SELECT ta FROM tot) > 0
+            THEN (SELECT sum((se - sa) * ln(se / sa)) FROM sh) END AS psi,
+       CAST((SELECT te FROM tot) AS BIGINT) AS n_expected,
+       CAST((SELECT ta FROM tot) AS BIGINT) AS n_actual"""
+
+
+def _finite_sql(table: str, col: str, where: str = "TRUE") -> str:
+    return f"SELECT CAST({col} AS DOUBLE) AS v FROM {table} WHERE {col} IS NOT NULL AND NOT isnan(CAST({col} AS DOUBLE)) AND NOT isinf(CAST({col} AS DOUBLE)) AND {where}"
+
+
+PSI_NUMERIC_SQL = f"""
+SELECT p.psi, p.n_expected, p.n_actual,
+       CAST((SELECT count(*) FROM ({_finite_sql('requests', 'nightly_rate')}) a
+             WHERE v < (SELECT min(v) FROM ({_finite_sql('reviews', 'nightly_rate')}))
+                OR v > (SELECT max(v) FROM ({_finite_sql('reviews', 'nightly_rate')}))) AS BIGINT) AS n_out_of_range
+FROM ({_psi_numeric_sql(_finite_sql('reviews', 'nightly_rate'), _finite_sql('requests', 'nightly_rate'))}) p
+"""
+
+PSI_FIXED_EDGES_SQL = _psi_numeric_sql(
+    _finite_sql("reviews", "rating"),
+    _finite_sql("requests", "rating"),
+    "SELECT i, edge FROM (VALUES (0, 0.5), (1, 1.5), (2, 2.5), (3, 3.5), (4, 4.5), (5, 5.5)) t(i, edge)",
+)
+
+BASELINE_HISTOGRAM_SQL = f"""
+WITH e AS ({_finite_sql('reviews', 'nightly_rate')}), a AS ({_finite_sql('requests', 'nightly_rate')}),
+r AS (SELECT CASE WHEN count(*) = 0 THEN 0.0 WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN count(*) = 0 THEN 1.0 WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM e),
+edges AS (SELECT i, CASE WHEN i = 10 THEN hi ELSE lo + i * ((hi - lo) / 10.0) END AS edge FROM r, range(0, 11) t(i)),
+binned_e AS (SELECT 1 + (SELECT count(*) FROM edges WHERE i BETWEEN 1 AND 9 AND edge <= v) AS bin FROM e, r WHERE v >= lo AND v <= hi),
+binned_a AS (SELECT 1 + (SELECT count(*) FROM edges WHERE i BETWEEN 1 AND 9 AND edge <= v) AS bin FROM a, r WHERE v >= lo AND v <= hi)
+SELECT CAST(l.i + 1 AS INTEGER) AS bin, l.edge AS lower, u.edge AS upper,
+       CAST((SELECT count(*) FROM binned_e b WHERE b.bin = l.i + 1) AS BIGINT) AS n_expected,
+       CAST((SELECT count(*) FROM binned_a b WHERE b.bin = l.i + 1) AS BIGINT) AS n_actual
+FROM edges l JOIN edges u ON u.i = l.i + 1
+ORDER BY bin
+"""
+
+CATEGORY_SHARES_SQL = """
+WITH e AS (SELECT hotel AS value, count(*) AS n FROM reviews WHERE hotel IS NOT NULL GROUP BY hotel),
+a AS (SELECT hotel AS value, count(*) AS n FROM requests WHERE hotel IS NOT NULL GROUP BY hotel)
+SELECT coalesce(e.value, a.value) AS value,
+       coalesce(e.n / (SELECT sum(n) FROM e), 0.0) AS share_expected,
+       coalesce(a.n / (SELECT sum(n) FROM a), 0.0) AS share_actual
+FROM e FULL OUTER JOIN a ON e.value = a.value
+"""
+
+
+def _psi_categorical_sql(exp_sql: str, act_sql: str) -> str:
+    return f"""
+WITH e AS (SELECT value, count(*) AS n FROM ({exp_sql}) WHERE value IS NOT NULL GROUP BY value),
+a AS (SELECT value, count(*) AS n FROM ({act_sql}) WHERE value IS NOT NULL GROUP BY value),
+te AS (SELECT sum(n) AS t FROM e), ta AS (SELECT sum(n) AS t FROM a),
+u AS (SELECT coalesce(e.n, 0) / (SELECT t FROM te) AS se, coalesce(a.n, 0) / (SELECT t FROM ta) AS sa
+      FROM e FULL OUTER JOIN a ON e.value = a.value),
+z AS (SELECT CASE WHEN se = 0 THEN 1e-8 ELSE se END AS se, CASE WHEN sa = 0 THEN 1e-8 ELSE sa END AS sa FROM u)
+SELECT CASE WHEN coalesce((SELECT t FROM te), 0) > 0 AND coalesce((SELECT t FROM ta), 0) > 0
+            THEN (SELECT sum((se - sa) * ln(se / sa)) FROM z) END AS psi,
+       CAST((SELECT count(*) FROM u) AS BIGINT) AS n_categories,
+       CAST(coalesce((SELECT t FROM te), 0) AS BIGINT) AS n_expected,
+       CAST(coalesce((SELECT t FROM ta), 0) AS BIGINT) AS n_actual"""
+
+
+PSI_CATEGORICAL_SQL = _psi_categorical_sql("SELECT hotel AS value FROM reviews", "SELECT hotel AS value FROM requests")
+
+EVENTS_TYPE_DRIFT_SQL = _psi_categorical_sql(
+    "SELECT event_type AS value FROM events WHERE ts < TIMESTAMP '2024-01-16 00:00:00'",
+    "SELECT event_type AS value FROM events WHERE ts >= TIMESTAMP '2024-01-16 00:00:00'",
+)
+
+CHANNEL_DRIFT_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, channel FROM requests),
+e AS (SELECT channel AS value, count(*) AS n FROM r WHERE month = DATE '2026-07-01' AND channel IS NOT NULL GROUP BY channel),
+months AS (SELECT month, count(*) AS n FROM r GROUP BY month),
+a AS (SELECT month, channel AS value, count(*) AS n FROM r WHERE channel IS NOT NULL GROUP BY month, channel),
+grid AS (SELECT m.month, v.value FROM months m, (SELECT value FROM e UNION SELECT value FROM a) v),
+cells AS (SELECT g.month, g.value, coalesce(e.n, 0) AS ne, coalesce(a.n, 0) AS na
+          FROM grid g LEFT JOIN e ON e.value = g.value LEFT JOIN a ON a.month = g.month AND a.value = g.value),
+present AS (SELECT month, value FROM cells WHERE ne > 0 OR na > 0),
+tot AS (SELECT month, sum(ne) AS te, sum(na) AS ta FROM cells GROUP BY month),
+sh AS (SELECT c.month, CASE WHEN c.ne = 0 THEN 1e-8 ELSE c.ne / t.te END AS se, CASE WHEN c.na = 0 THEN 1e-8 ELSE c.na / t.ta END AS sa
+       FROM cells c JOIN tot t USING (month) JOIN present p ON p.month = c.month AND p.value = c.value)
+SELECT m.month, CAST(m.n AS BIGINT) AS n,
+       CASE WHEN t.te > 0 AND t.ta > 0 THEN (SELECT sum((se - sa) * ln(se / sa)) FROM sh WHERE sh.month = m.month) END AS psi
+FROM months m JOIN tot t USING (month)
+ORDER BY month
+"""

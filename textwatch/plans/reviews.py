@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textwatch.functions.text import is_blank
+from textwatch.functions.sql import WHITESPACE_SQL, sql_list, sql_string
+from textwatch.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
+from textwatch.functions.text import TOKEN_PATTERN, is_blank
 from textwatch.operators import features as feat
 from textwatch.operators.metrics import classification_report, confusion_cells
 from textwatch.operators.model import TextModel, fit_text_classifier, model_terms, score_verdicts
@@ -410,3 +412,131 @@ def tfidf_reference_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = feat.idf_table(terms, vocab)
     texts = feat.add_terms(_review_texts(spark, data_dir), "text", "terms", spec)
     return feat.tfidf_long(texts, weights, ["review_id"])
+
+
+def filter_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose text is worth scoring: non-null and non-blank after stripping."""
+    from textwatch.operators.prepare import filter_blank as keep_non_blank
+
+    return keep_non_blank(read_table(spark, data_dir, "requests"), "text").select("request_id", "text")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Plain-SQL restatements (DuckDB dialect) over views named like the tables, to test the
+# Spark jobs against an independent engine.
+
+_STOP_SQL = sql_list(SPARK_ENGLISH_STOP_WORDS)
+_TOKENS_SQL = f"regexp_extract_all(lower(text), {sql_string(TOKEN_PATTERN)})"
+_FILTERED_SQL = f"list_filter({_TOKENS_SQL}, lambda t: NOT list_contains({_STOP_SQL}, t))"
+
+
+def _terms_sql(tokens: str) -> str:
+    return (
+        f"list_concat({tokens}, CASE WHEN len({tokens}) >= 2 THEN "
+        f"list_transform(range(1, len({tokens})), lambda i: {tokens}[i] || ' ' || {tokens}[i + 1]) ELSE [] END)"
+    )
+
+
+TOKENIZE_SQL = f"SELECT review_id, {_TOKENS_SQL} AS tokens FROM reviews WHERE text IS NOT NULL"
+
+REMOVE_STOP_WORDS_SQL = f"SELECT review_id, {_FILTERED_SQL} AS tokens FROM reviews WHERE text IS NOT NULL"
+
+NGRAMS_SQL = f"""SELECT review_id, {_terms_sql('f')} AS terms
+FROM (SELECT review_id, {_FILTERED_SQL} AS f FROM reviews WHERE text IS NOT NULL)"""
+
+CORPUS_COUNTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE text IS NOT NULL AND deceptive IS NOT NULL) AS BIGINT) AS n_corpus,
+       CAST(count(DISTINCT lower(deceptive)) FILTER (WHERE text IS NOT NULL) AS BIGINT) AS n_labels,
+       count(DISTINCT lower(deceptive)) FILTER (WHERE text IS NOT NULL) > 1 AS stratified
+FROM reviews"""
+
+SELECT_LABELED_SQL = "SELECT review_id, text, deceptive AS label FROM reviews WHERE text IS NOT NULL AND deceptive IS NOT NULL"
+
+DROP_INCOMPLETE_SQL = """SELECT * FROM reviews
+WHERE review_id IS NOT NULL AND deceptive IS NOT NULL AND hotel IS NOT NULL AND polarity IS NOT NULL
+  AND source IS NOT NULL AND text IS NOT NULL AND rating IS NOT NULL AND nightly_rate IS NOT NULL
+  AND NOT isnan(nightly_rate) AND posted_at IS NOT NULL"""
+
+FILTER_BLANK_SQL = f"SELECT request_id, text FROM requests WHERE text IS NOT NULL AND trim(text, {WHITESPACE_SQL}) <> ''"
+
+_CORPUS_SQL = """SELECT review_id, text,
+       CASE lower(deceptive) WHEN 'deceptive' THEN 1 WHEN 'truthful' THEN 0 END AS label
+FROM reviews WHERE text IS NOT NULL AND deceptive IS NOT NULL"""
+
+_SIZES_SQL = f"""
+WITH c AS ({_CORPUS_SQL}),
+k AS (SELECT label, count(*) AS n FROM c GROUP BY label),
+t AS (SELECT sum(n) AS total, CAST(ceil(CAST(0.2 AS DOUBLE) * sum(n)) AS BIGINT) AS n_test FROM k),
+b AS (SELECT k.label, k.n, (k.n * (t.total - t.n_test)) // t.total AS base,
+             (k.n * (t.total - t.n_test)) % t.total AS rem, t.total - t.n_test AS train_total FROM k, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk, train_total - sum(base) OVER () AS leftover FROM b)
+SELECT CAST(label AS INTEGER) AS label, CAST(n AS BIGINT) AS n,
+       CAST(base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS BIGINT) AS n_train,
+       CAST(n - base - CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS BIGINT) AS n_test
+FROM r"""
+
+SPLIT_SIZES_SQL = _SIZES_SQL + " ORDER BY label"
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH c AS ({_CORPUS_SQL}), s AS ({_SIZES_SQL}),
+o AS (SELECT c.*, row_number() OVER (PARTITION BY c.label ORDER BY md5('42:' || CAST(c.review_id AS VARCHAR)), c.review_id) AS rn FROM c)
+SELECT o.review_id, o.text, CAST(o.label AS INTEGER) AS label, CASE WHEN o.rn <= s.n_train THEN 'train' ELSE 'test' END AS split
+FROM o JOIN s ON s.label = o.label"""
+
+SHUFFLE_SPLIT_SQL = f"""
+WITH c AS (SELECT * FROM ({_CORPUS_SQL}) WHERE label = 1),
+t AS (SELECT count(*) - CAST(ceil(CAST(0.2 AS DOUBLE) * count(*)) AS BIGINT) AS n_train FROM c),
+o AS (SELECT c.*, row_number() OVER (ORDER BY md5('42:' || CAST(c.review_id AS VARCHAR)), c.review_id) AS rn FROM c)
+SELECT review_id, text, CAST(label AS INTEGER) AS label, CASE WHEN rn <= (SELECT n_train FROM t) THEN 'train' ELSE 'test' END AS split
+FROM o"""
+
+_TRAIN_TERMS_SQL = f"""SELECT review_id, {_terms_sql('f')} AS terms
+FROM (SELECT review_id, {_FILTERED_SQL} AS f FROM ({STRATIFIED_SPLIT_SQL}) WHERE split = 'train')"""
+
+_VOCAB_SQL = f"""
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, occurrences FROM (
+  SELECT term, CAST(count(*) AS BIGINT) AS occurrences
+  FROM (SELECT unnest(terms) AS term FROM ({_TRAIN_TERMS_SQL}))
+  GROUP BY term ORDER BY occurrences DESC, term LIMIT 20000)"""
+
+BUILD_VOCABULARY_SQL = _VOCAB_SQL
+
+_IDF_SQL = f"""
+WITH tt AS ({_TRAIN_TERMS_SQL}), v AS ({_VOCAB_SQL}),
+d AS (SELECT term, count(*) AS df FROM (SELECT unnest(list_distinct(terms)) AS term FROM tt) GROUP BY term)
+SELECT v.term, CAST(coalesce(d.df, 0) AS BIGINT) AS df,
+       ln((1.0 + (SELECT count(*) FROM tt)) / (1.0 + coalesce(d.df, 0))) + 1.0 AS idf
+FROM v LEFT JOIN d USING (term)"""
+
+IDF_SQL = _IDF_SQL
+
+TERM_COUNTS_SQL = f"""
+WITH v AS ({_VOCAB_SQL}),
+r AS (SELECT row_number() OVER () AS rid, review_id, {_terms_sql('f')} AS terms
+      FROM (SELECT review_id, {_FILTERED_SQL} AS f FROM reviews WHERE text IS NOT NULL)),
+o AS (SELECT rid, review_id, unnest(terms) AS term FROM r)
+SELECT review_id, term, CAST(count(*) AS BIGINT) AS n FROM o JOIN v USING (term) GROUP BY rid, review_id, term"""
+
+TFIDF_SQL = f"""
+WITH w AS ({_IDF_SQL}),
+r AS (SELECT row_number() OVER () AS rid, request_id, received_at, {_terms_sql('f')} AS terms
+      FROM (SELECT request_id, received_at, {_FILTERED_SQL} AS f FROM requests WHERE text IS NOT NULL)),
+c AS (SELECT rid, request_id, received_at, term, count(*) * any_value(w.idf) AS raw
+      FROM (SELECT rid, request_id, received_at, unnest(terms) AS term FROM r) JOIN w USING (term)
+      GROUP BY rid, request_id, received_at, term)
+SELECT request_id, received_at, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY rid)) AS weight FROM c"""
+
+OOV_SHARE_BY_DAY_SQL = f"""
+WITH v AS ({_VOCAB_SQL}),
+r AS (SELECT CAST(received_at AS DATE) AS day, {_terms_sql('f')} AS terms
+      FROM (SELECT received_at, {_FILTERED_SQL} AS f FROM requests
+            WHERE text IS NOT NULL AND trim(text, {WHITESPACE_SQL}) <> '')),
+n AS (SELECT day, count(*) AS n_rows FROM r GROUP BY day),
+o AS (SELECT day, count(*) AS n_terms, count(*) FILTER (WHERE v.term IS NULL) AS n_oov
+      FROM (SELECT day, unnest(terms) AS term FROM r) x LEFT JOIN v USING (term) GROUP BY day)
+SELECT n.day, CAST(n.n_rows AS BIGINT) AS n_rows, CAST(coalesce(o.n_terms, 0) AS BIGINT) AS n_terms,
+       CAST(coalesce(o.n_oov, 0) AS BIGINT) AS n_oov,
+       CASE WHEN coalesce(o.n_terms, 0) = 0 THEN NULL ELSE o.n_oov / o.n_terms END AS oov_share
+FROM n LEFT JOIN o USING (day) ORDER BY day"""
