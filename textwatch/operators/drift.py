@@ -332,9 +332,13 @@ def ks_two_sample(
         act_b = act.join(cuts, keys).withColumn("_r", rng).drop("_cuts")
 
     # Offsets: baseline rows below each range per key, actual rows below each range per group.
+    # Every range seen on either side gets a baseline offset, even when the baseline has
+    # no value inside it.
     running = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    base_off = base_b.groupBy(*keys, "_r").agg(F.sum("_cb").alias("_nr")).select(
-        *keys, "_r", F.coalesce(F.sum("_nr").over(running), F.lit(0)).alias("_ob")
+    ranges = base_b.select(*keys, "_r").union(act_b.select(*keys, "_r")).distinct()
+    base_off = (
+        ranges.join(base_b.groupBy(*keys, "_r").agg(F.sum("_cb").alias("_nr")), [*keys, "_r"], "left")
+        .select(*keys, "_r", F.coalesce(F.sum(F.coalesce("_nr", F.lit(0))).over(running), F.lit(0)).alias("_ob"))
     )
     running_g = Window.partitionBy(*keys, *groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     act_off = act_b.groupBy(*keys, *groups, "_r").agg(F.sum("_ca").alias("_nr")).select(
@@ -356,7 +360,7 @@ def ks_two_sample(
     own = Window.partitionBy(*keys, *groups, "_r").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     at_values = (
         with_base.withColumn("_ale", F.sum("_ca").over(own))
-        .join(base_off, [*keys, "_r"], "left")
+        .join(base_off, [*keys, "_r"])
         .join(act_off, [*keys, *groups, "_r"])
         .join(n_base, keys)
         .join(n_act, [*keys, *groups])
