@@ -28,7 +28,7 @@ def test_whitespace_is_pythons_strip_set():
 
 
 def test_strip_and_blank(spark):
-    values = ["\t good 　", " ", "x ", None, "", "a b"]
+    values = ["\t good \u3000", " ", "x ", None, "", "a b"]
     df = spark.createDataFrame([(v,) for v in values], "text string")
     got = df.select(strip_ws("text").alias("s"), is_blank("text").alias("b")).collect()
     for v, r in zip(values, got):
