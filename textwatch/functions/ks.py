@@ -29,16 +29,24 @@ def exact_p(n1: int, n2: int, gap: int) -> float:
         return float("nan")
     if gap <= 0:
         return 1.0
-    # q[i + 1] holds the exit probability of cell (i, s - i) on the current diagonal;
-    # q[0] is padding so that i - 1 never wraps around.
-    q = np.zeros(n1 + 2)
-    for s in range(1, n1 + n2 + 1):
+    total = n1 + n2
+    # q[i + 1] holds the exit probability of cell (i, s - i) on the latest diagonal s where
+    # that cell was inside the band; cells outside the band have probability 1. The band
+    # moves by less than one cell per diagonal, so after each step only its two
+    # neighbours need resetting to 1.
+    q = np.ones(n1 + 3)
+    q[1] = 0.0
+    for s in range(1, total + 1):
         lo, hi = max(0, s - n2), min(n1, s)
-        i = np.arange(lo, hi + 1)
-        new = (i * q[i] + (s - i) * q[i + 1]) / s
-        outside = np.abs(i * n2 - (s - i) * n1) >= gap
-        new[outside] = 1.0
-        q[lo + 1 : hi + 2] = new
+        # Inside means |i * total - s * n1| < gap.
+        a = max(lo, (s * n1 - gap) // total + 1)
+        b = min(hi, -((-(s * n1 + gap)) // total) - 1)
+        if a > b:
+            return 1.0
+        i = np.arange(a, b + 1)
+        q[a + 1 : b + 2] = (i * q[a : b + 1] + (s - i) * q[a + 1 : b + 2]) / s
+        q[a] = 1.0
+        q[b + 2] = 1.0
     return float(min(1.0, max(0.0, q[n1 + 1])))
 
 

@@ -374,12 +374,17 @@ def ks_two_sample(
     gap_lt = F.abs(b_lt.cast(dec) * F.col("n2").cast(dec) - a_lt.cast(dec) * F.col("n1").cast(dec))
     gaps = at_values.groupBy(*keys, *groups).agg(F.max(F.greatest(gap_le, gap_lt)).alias("_gap"))
 
+    # One row per comparison; spread them over tasks so that the p-value finishing step
+    # (Python, per row) runs in parallel; round-robin, because a keyed repartition would be
+    # satisfied by the join and then coalesced into one task.
+    parts = int(expected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = (
         frame.join(n_base, keys, "left")
         .join(n_act, [*keys, *groups], "left")
         .join(gaps, [*keys, *groups], "left")
         .withColumn("n1", F.coalesce("n1", F.lit(0)).cast("long"))
         .withColumn("n2", F.coalesce("n2", F.lit(0)).cast("long"))
+        .repartition(parts)
     )
     both = (F.col("n1") > 0) & (F.col("n2") > 0)
     d = F.when(both, F.col("_gap").cast("double") / (F.col("n1").cast("double") * F.col("n2").cast("double")))

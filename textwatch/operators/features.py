@@ -118,9 +118,9 @@ def document_frequency(terms_df: DataFrame, vocab: DataFrame, terms_col: str = "
     )
 
 
-def idf_table(terms_df: DataFrame, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
+def idf_table(terms_df: DataFrame, vocab: DataFrame, terms_col: str = "terms", n: int | None = None) -> DataFrame:
     """``term, df, idf`` with idf = ln((1 + n) / (1 + df)) + 1 over the rows of ``terms_df``."""
-    n = terms_df.count()
+    n = terms_df.count() if n is None else n
     dfreq = document_frequency(terms_df, vocab, terms_col)
     return (
         vocab.select("term")

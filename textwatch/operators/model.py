@@ -99,8 +99,10 @@ def fit_text_classifier(
 
     Raises ValueError when the rows hold fewer than two classes or no vocabulary term.
     """
-    terms = add_terms(train.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")), "text", "terms", spec.terms)
-    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
+    # The training rows feed the vocabulary, the idf and the optimiser: materialise them
+    # once (with their terms) rather than re-deriving the split for each use.
+    rows = train.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    terms = add_terms(rows, "text", "terms", spec.terms).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["label"]: r["count"] for r in terms.groupBy("label").count().collect()}
         if None in counts:
@@ -109,40 +111,45 @@ def fit_text_classifier(
         if len(classes) < 2:
             raise ValueError(f"need at least two classes to train, got {classes}")
         n = sum(counts.values())
-        vocab = build_vocabulary(terms, spec.max_features)
-        vocab_rows = vocab.orderBy("term_index").collect()
+        vocab_rows = build_vocabulary(terms, spec.max_features).orderBy("term_index").collect()
         if not vocab_rows:
             raise ValueError("empty vocabulary: the training text has no terms")
         vocabulary = [r["term"] for r in vocab_rows]
-        idf_by_term = {r["term"]: r["idf"] for r in idf_table(terms, vocab).collect()}
+        # The kept vocabulary is bounded by max_features; reuse it rather than recompute it.
+        vocab = terms.sparkSession.createDataFrame([(t,) for t in vocabulary], "term string")
+        idf_by_term = {r["term"]: r["idf"] for r in idf_table(terms, vocab, n=n).collect()}
         idf = [idf_by_term[t] for t in vocabulary]
+
+        featurize = PipelineModel(stages=[terms_stage(spec.terms, "_text"), *vector_stages(vocabulary, idf)])
+        index = F.lit(None).cast("double")
+        for i, cls in enumerate(classes):
+            index = F.when(F.col("label") == F.lit(cls), F.lit(float(i))).otherwise(index)
+        # Every optimiser step is a Spark job; small training sets fit fastest in few
+        # partitions, large ones keep one partition per ROWS_PER_PARTITION rows.
+        parts = max(1, -(-n // ROWS_PER_PARTITION))
+        to_vectors = PipelineModel(stages=vector_stages(vocabulary, idf, terms_col="terms"))
+        features = to_vectors.transform(terms.select("terms", index.alias("_y")))
+        # Spark's optimiser reads its input twice (feature statistics, then its cached
+        # blocks), so the vectors are materialised once here.
+        features = features.select("_features", "_y").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        lr = LogisticRegression(
+            featuresCol="_features",
+            labelCol="_y",
+            predictionCol="_prediction",
+            probabilityCol="_probability",
+            rawPredictionCol="_raw",
+            regParam=1.0 / (c * n),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=max_iter,
+            tol=tol,
+            family="binomial" if len(classes) == 2 else "multinomial",
+        )
+        lr_model = lr.fit(features)
+        features.unpersist()
     finally:
         terms.unpersist()
-
-    featurize = PipelineModel(stages=[terms_stage(spec.terms, "_text"), *vector_stages(vocabulary, idf)])
-    index = F.lit(None).cast("double")
-    for i, cls in enumerate(classes):
-        index = F.when(F.col("label") == F.lit(cls), F.lit(float(i))).otherwise(index)
-    rows = train.select(F.col(text_col).alias("_text"), index.alias("_y"))
-    # Every optimiser step is a Spark job; small training sets fit fastest in few
-    # partitions, large ones keep one partition per ROWS_PER_PARTITION rows.
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    features = featurize.transform(rows).select("_features", "_y").repartition(parts)
-    lr = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_y",
-        predictionCol="_prediction",
-        probabilityCol="_probability",
-        rawPredictionCol="_raw",
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial" if len(classes) == 2 else "multinomial",
-    )
-    lr_model = lr.fit(features)
     params = {
         "ngram_min": spec.terms.ngram_min,
         "ngram_max": spec.terms.ngram_max,

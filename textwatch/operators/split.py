@@ -11,7 +11,6 @@ ever holds a whole class.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,11 +79,13 @@ def assign_split(
     test_size: float = 0.2,
     seed: int = 42,
     sizes: dict | None = None,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Add a ``split`` column ('train' or 'test') with exact per-class quotas.
 
     ``label_col=None`` gives the unstratified holdout (one stratum). Copies of a row share
     key and hash; they tie, and which copy lands on which side does not change the output.
+    ``counts`` (rows per class) may be passed when already known, saving a pass.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -92,7 +93,10 @@ def assign_split(
     work = df.withColumn("_h", hash_order(key_col, seed))
     work = work.withColumn("_label", F.col(label_col) if stratified else F.lit(0))
     label_type = work.schema["_label"].dataType
-    counts = class_counts(work, "_label")
+    if counts is None:
+        counts = class_counts(work, "_label")
+    elif not stratified:
+        counts = {0: sum(counts.values())}
     if sizes is None:
         sizes = split_sizes(counts, test_size, stratify=stratified)
         if not stratified:
@@ -135,7 +139,3 @@ def split_size_rows(df: DataFrame, label_col: str, test_size: float = 0.2) -> li
     counts = class_counts(df, label_col)
     sizes = split_sizes(counts, test_size)
     return [(c, counts[c], sizes[c][0], sizes[c][1]) for c in sorted(sizes)]
-
-
-def split_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

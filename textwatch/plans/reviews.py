@@ -23,9 +23,9 @@ from textwatch.operators import features as feat
 from textwatch.operators.metrics import classification_report, confusion_cells
 from textwatch.operators.model import TextModel, fit_text_classifier, model_terms, score_verdicts
 from textwatch.operators.prepare import corpus_counts as count_corpus
-from textwatch.operators.prepare import drop_incomplete, labeled_corpus, select_labeled
-from textwatch.operators.split import assign_split, split_size_rows
-from textwatch.session import fresh_dir
+from textwatch.operators.prepare import LABEL_VOCABULARIES, drop_incomplete, encode_labels, labeled_corpus, select_labeled
+from textwatch.operators.split import MAX_CLASSES, assign_split, split_size_rows
+from textwatch.session import fresh_dir, work_dir
 from textwatch.sources.tables import read_table
 
 TEST_SIZE = 0.2
@@ -55,19 +55,44 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
-def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``review_id, text, label`` with label 1 (deceptive) or 0 (truthful)."""
-    corpus, mapping = labeled_corpus(reviews(spark, data_dir), "review_id")
+def _corpus_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """The encoded corpus and its rows per class, from one aggregate over the raw labels."""
+    raw = select_labeled(reviews(spark, data_dir), "text", "deceptive", keep=["review_id"])
+    rows = raw.groupBy(F.lower("label").alias("v")).count().limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    values = {r["v"]: r["count"] for r in rows}
+    mapping = next((vocab for vocab in LABEL_VOCABULARIES if set(values) <= set(vocab)), None)
     if mapping is None:
         raise ValueError("review labels do not fit deceptive/truthful or fake/real")
-    return corpus
+    counts: dict = {}
+    for v, c in values.items():
+        counts[mapping[v]] = counts.get(mapping[v], 0) + c
+    return encode_labels(raw, "label", mapping), counts
+
+
+def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``review_id, text, label`` with label 1 (deceptive) or 0 (truthful)."""
+    return _corpus_and_counts(spark, data_dir)[0]
+
+
+_SPLITS: dict[tuple, DataFrame] = {}
 
 
 def review_split(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()) -> DataFrame:
-    """The corpus with a ``split`` column; unstratified when the corpus has one class."""
-    corpus = review_corpus(spark, data_dir)
-    n_labels = corpus.select(F.count_distinct("label")).first()[0]
-    return assign_split(corpus, "review_id", "label" if n_labels > 1 else None, params.test_size, params.seed)
+    """The corpus with a ``split`` column; unstratified when the corpus has one class.
+
+    The split is deterministic, so it is materialised once per process (a reliable
+    checkpoint in the session's checkpoint folder) and shared by the jobs that use it.
+    """
+    key = (data_dir.rstrip("/"), params.test_size, params.seed)
+    if key not in _SPLITS:
+        work_dir(spark)
+        corpus, counts = _corpus_and_counts(spark, data_dir)
+        label = "label" if len(counts) > 1 else None
+        split = assign_split(corpus, "review_id", label, params.test_size, params.seed, counts=counts)
+        _SPLITS[key] = split.checkpoint(eager=True)
+    return _SPLITS[key]
 
 
 def train_rows(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()) -> DataFrame:
