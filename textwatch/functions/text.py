@@ -105,13 +105,21 @@ def _gram_at(tokens: Column, n: int):
 
 
 def ngrams(tokens: Column | str, ngram_min: int = 1, ngram_max: int = 2) -> Column:
-    """All n-grams of a token array for n in [ngram_min, ngram_max]."""
+    """All n-grams of a token array for n in [ngram_min, ngram_max].
+
+    Pass a column (see ``features.add_terms``), not a token expression: an expression is
+    evaluated once per reference. Bigrams zip the array with itself shifted by one.
+    """
     c = F.col(tokens) if isinstance(tokens, str) else tokens
     parts = []
     for n in range(ngram_min, ngram_max + 1):
         if n == 1:
             parts.append(c)
             continue
+        if n == 2:
+            width = F.greatest(F.size(c) - F.lit(1), F.lit(0))
+            parts.append(F.zip_with(F.slice(c, 1, width), F.slice(c, 2, width), lambda a, b: F.concat_ws(" ", a, b)))
+            continue
         grams = F.transform(F.sequence(F.lit(1), F.size(c) - F.lit(n - 1)), _gram_at(c, n))
         parts.append(F.when(F.size(c) >= n, grams).otherwise(F.array().cast("array<string>")))
     return parts[0] if len(parts) == 1 else F.concat(*parts)

@@ -26,7 +26,7 @@ from textwatch.operators.prepare import corpus_counts as count_corpus
 from textwatch.operators.prepare import LABEL_VOCABULARIES, drop_incomplete, encode_labels, labeled_corpus, select_labeled
 from textwatch.operators.split import MAX_CLASSES, assign_split, split_size_rows
 from textwatch.session import fresh_dir, work_dir
-from textwatch.sources.tables import read_table
+from textwatch.sources.tables import read_table, spread
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -91,7 +91,7 @@ def review_split(spark: SparkSession, data_dir: str, params: TrainParams = Train
         corpus, counts = _corpus_and_counts(spark, data_dir)
         label = "label" if len(counts) > 1 else None
         split = assign_split(corpus, "review_id", label, params.test_size, params.seed, counts=counts)
-        _SPLITS[key] = split.checkpoint(eager=True)
+        _SPLITS[key] = spread(split).checkpoint(eager=True)
     return _SPLITS[key]
 
 
@@ -138,7 +138,7 @@ def shuffle_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews(spark, data_dir).where(F.col("text").isNotNull()).select("review_id", "text")
+    return spread(reviews(spark, data_dir).where(F.col("text").isNotNull()).select("review_id", "text"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = train_terms(spark, data_dir)
     vocab = feat.build_vocabulary(terms, 20_000)
     weights = feat.idf_table(terms, vocab)
-    requests = read_table(spark, data_dir, "requests").where(F.col("text").isNotNull())
+    requests = spread(read_table(spark, data_dir, "requests").where(F.col("text").isNotNull()))
     req_terms = feat.add_terms(requests.select("request_id", "received_at", "text"), "text", "terms")
     return feat.tfidf_long(req_terms, weights, ["request_id", "received_at"])
 
@@ -257,7 +257,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "requests").where(~is_blank("text"))
+    return spread(read_table(spark, data_dir, "requests").where(~is_blank("text")))
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +334,7 @@ def param_sweep(spark: SparkSession, data_dir: str, grid=((1, 5000), (1, 20000),
 
 def language_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on shared documents with 'English or not' as a stand-in label; holdout report."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents"))
     stand_in = docs.select(
         "doc_id", "text", F.when(F.col("lang") == "en", F.lit("deceptive")).otherwise(F.lit("truthful")).alias("deceptive")
     )
@@ -357,7 +357,7 @@ def vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_terms(spark: SparkSession, data_dir: str, spec: feat.TermSpec = feat.TermSpec()) -> DataFrame:
-    requests = read_table(spark, data_dir, "requests").where(~is_blank("text"))
+    requests = spread(read_table(spark, data_dir, "requests").where(~is_blank("text")))
     return feat.add_terms(requests.select("request_id", "received_at", "text"), "text", "terms", spec)
 
 
@@ -392,7 +392,7 @@ def term_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = feat.explode_terms(feat.filtered_tokens(train_rows(spark, data_dir), "text", "terms"), "terms").select(
         F.col("term").alias("value")
     )
-    requests = read_table(spark, data_dir, "requests").where(~is_blank("text"))
+    requests = spread(read_table(spark, data_dir, "requests").where(~is_blank("text")))
     weekly = feat.filtered_tokens(requests, "text", "terms").select(
         F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.explode_outer("terms").alias("value")
     )

@@ -21,3 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_schema(spark: SparkSession, data_dir: str, name: str):
     """The stored schema of a table, for declaring stream sources."""
     return spark.read.parquet(table_path(data_dir, name)).schema
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (tokenising, scoring, parsing) every core.
+
+    A small table stored as one row group scans as one partition; it is spread round-robin
+    over the session's default parallelism. Inputs that already have that many partitions
+    (any large table) are left alone, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
