@@ -8,7 +8,8 @@ All operators compare an *expected* sample (the baseline) with an *actual* one,
   same per-key baseline (for example one comparison per arrival day).
 
 Values that are null, NaN or infinite are ignored; repeats count. Baselines are frozen
-as small per-key tables (edges, shares, counts), never replicated per actual row.
+as small per-key tables (edges, shares, counts) joined on the keys; a comparison without
+keys takes them as scalar subqueries. No baseline is replicated per group.
 
 PSI is ``sum((e - a) * ln(e / a))`` over bins or categories, where shares divide by the
 in-range count and shares of exactly 0 become 1e-8 (no renormalising). Numeric bins are
@@ -17,6 +18,10 @@ the last edge exactly ``hi``; bins are ``[left, right)`` except the last, which
 closed; a constant baseline ``c`` uses ``[c - 0.5, c + 0.5]`` and an empty one ``[0, 1]``.
 Actual values outside the range are dropped and counted in ``n_out_of_range``.
 
+Categorical PSI sums over the categories of each group's actual side, joined to the
+baseline shares, and adds the baseline-only categories as the per-key total of their
+terms less the matched ones (nothing when every baseline category is matched).
+
 The KS statistic ``d`` is the largest gap between the empirical CDFs. It is evaluated at
 the actual side's distinct values, just at and just below each, against the baseline's
 running counts; that covers every point where the gap can peak. Running counts come from
@@ -36,12 +41,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textwatch.functions.ks import EXACT_MAX_N, p_value_series
+from textwatch.operators.joins import attach
 
 EPSILON = 1e-8
 # Distinct (comparison, value) rows a single window task may take before the KS
 # computation cuts the values into quantile ranges.
 KS_ROWS_PER_TASK = 2_000_000
-_CONST = "_cmp"
 
 
 def finite(col: Column) -> Column:
@@ -55,18 +60,13 @@ def _count(weight: str | None):
     return F.sum(weight) if weight else F.count(F.lit(1))
 
 
-def _keyed(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Give key-less comparisons one constant key, so every path joins on keys."""
-    if keys:
-        return expected, actual, list(keys)
-    return expected.withColumn(_CONST, F.lit(0)), actual.withColumn(_CONST, F.lit(0)), [_CONST]
-
-
 def _frame(expected: DataFrame, actual: DataFrame, keys: list[str], groups: list[str]) -> DataFrame:
     """The comparisons to report: every (key, group) of the actual side, or every key."""
     if groups:
         return actual.select(*keys, *groups).distinct()
-    return expected.select(*keys).union(actual.select(*keys)).distinct()
+    if keys:
+        return expected.select(*keys).union(actual.select(*keys)).distinct()
+    return expected.sparkSession.range(1).select()
 
 
 # ---------------------------------------------------------------- numeric bins
@@ -76,31 +76,40 @@ def _edge_columns(k: int) -> list[str]:
     return [f"_e{i}" for i in range(k + 1)]
 
 
-def baseline_edges(expected: DataFrame, keyed: DataFrame, keys: list[str], bins: int | Sequence[float]) -> tuple[DataFrame, int]:
-    """Per key of ``keyed``, the bin edges ``_e0.._ek`` from the baseline values."""
-    vals = expected.where(finite(F.col("value"))).withColumn("value", F.col("value").cast("double"))
+def baseline_edges(expected: DataFrame, all_keys: DataFrame | None, keys: list[str], bins: int | Sequence[float]) -> tuple[DataFrame | None, int, list[float] | None]:
+    """Per-key bin edges ``_e0.._ek`` from the baseline values (or fixed edges).
+
+    Returns ``(table, k, fixed)``: fixed edges need no table.
+    """
     if not isinstance(bins, int):
         edges = [float(e) for e in bins]
         if len(edges) < 2 or any(b < a for a, b in zip(edges, edges[1:])):
             raise ValueError("bin edges must be a non-decreasing list of at least two values")
-        k = len(edges) - 1
-        return keyed.select(*keys, *[F.lit(e).alias(c) for e, c in zip(edges, _edge_columns(k))]), k
+        return None, len(edges) - 1, edges
     k = int(bins)
     if k < 1:
         raise ValueError("need at least one bin")
+    vals = expected.where(finite(F.col("value"))).withColumn("value", F.col("value").cast("double"))
     stats = vals.groupBy(*keys).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"))
-    # Keys whose baseline has no usable value get the [0, 1] range.
-    keyed = keyed.join(stats, keys, "left")
+    if keys:
+        # Keys whose baseline has no usable value get the [0, 1] range.
+        stats = all_keys.join(stats, keys, "left")
     empty = F.col("_lo0").isNull()
     same = F.col("_lo0") == F.col("_hi0")
     lo = F.when(empty, F.lit(0.0)).when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0"))
     hi = F.when(empty, F.lit(1.0)).when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0"))
-    keyed = keyed.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
+    table = stats.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(k))
     cols = [F.col("_lo").alias("_e0")]
     cols += [(F.col("_lo") + F.lit(float(i)) * width).alias(f"_e{i}") for i in range(1, k)]
     cols += [F.col("_hi").alias(f"_e{k}")]
-    return keyed.select(*keys, *cols), k
+    return table.select(*keys, *cols), k, None
+
+
+def _with_edges(df: DataFrame, table: DataFrame | None, fixed: list[float] | None, keys: list[str], k: int) -> DataFrame:
+    if fixed is not None:
+        return df.select("*", *[F.lit(e).alias(c) for e, c in zip(fixed, _edge_columns(k))])
+    return attach(df, table, keys, _edge_columns(k), how="inner")
 
 
 def _bin_of(k: int) -> Column:
@@ -119,7 +128,6 @@ def histogram(
     bins: int | Sequence[float] = 10,
     keys: Sequence[str] = (),
     groups: Sequence[str] = (),
-    edges_from: DataFrame | None = None,
     weight: str | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Bin counts of both sides on the baseline's edges.
@@ -129,33 +137,23 @@ def histogram(
     upper, n_expected, n_actual`` for every bin of every comparison; ``frame`` has
     ``keys..., groups..., n_out_of_range``.
     """
-    expected, actual, keys = _keyed(expected, actual, keys)
-    groups = list(groups)
-    all_keys = expected.select(*keys).union(actual.select(*keys)).distinct()
-    edges, k = baseline_edges(expected if edges_from is None else edges_from, all_keys, keys, bins)
-    exp_counts = (
-        expected.where(finite(F.col("value")))
-        .withColumn("value", F.col("value").cast("double"))
-        .join(edges, keys)
-        .withColumn("bin", _bin_of(k))
-        .groupBy(*keys, "bin")
-        .agg(_count(weight).alias("n_expected"))
-    )
-    act = (
-        actual.where(finite(F.col("value")))
-        .withColumn("value", F.col("value").cast("double"))
-        .join(edges, keys)
-        .withColumn("bin", _bin_of(k))
-    )
+    keys, groups = list(keys), list(groups)
+    all_keys = expected.select(*keys).union(actual.select(*keys)).distinct() if keys else None
+    table, k, fixed = baseline_edges(expected, all_keys, keys, bins)
+
+    def binned(df: DataFrame) -> DataFrame:
+        usable = df.where(finite(F.col("value"))).withColumn("value", F.col("value").cast("double"))
+        return _with_edges(usable, table, fixed, keys, k).withColumn("bin", _bin_of(k))
+
+    exp_counts = binned(expected).where(F.col("bin").isNotNull()).groupBy(*keys, "bin").agg(_count(weight).alias("n_expected"))
+    act = binned(actual)
     act_counts = act.where(F.col("bin").isNotNull()).groupBy(*keys, *groups, "bin").agg(_count(weight).alias("n_actual"))
     out_counts = act.where(F.col("bin").isNull()).groupBy(*keys, *groups).agg(_count(weight).alias("n_out_of_range"))
+
     frame = _frame(expected, actual, keys, groups)
-    lower = F.element_at(F.array(*[F.col(c) for c in _edge_columns(k)]), F.col("bin"))
-    upper = F.element_at(F.array(*[F.col(c) for c in _edge_columns(k)]), F.col("bin") + 1)
-    grid = (
-        frame.join(edges, keys, "left")
-        .select(*keys, *groups, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("bin"), *_edge_columns(k))
-        .select(*keys, *groups, "bin", lower.alias("lower"), upper.alias("upper"))
+    edge_array = F.array(*[F.col(c) for c in _edge_columns(k)])
+    grid = _with_edges(frame, table, fixed, keys, k).select(
+        *keys, *groups, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("bin"), edge_array.alias("_edges")
     )
     bins_df = (
         grid.join(exp_counts, [*keys, "bin"], "left")
@@ -164,22 +162,20 @@ def histogram(
             *keys,
             *groups,
             F.col("bin").cast("int").alias("bin"),
-            "lower",
-            "upper",
+            F.element_at("_edges", F.col("bin")).alias("lower"),
+            F.element_at("_edges", F.col("bin") + 1).alias("upper"),
             F.coalesce("n_expected", F.lit(0)).cast("long").alias("n_expected"),
             F.coalesce("n_actual", F.lit(0)).cast("long").alias("n_actual"),
         )
     )
-    frame = frame.join(out_counts, [*keys, *groups], "left").select(
+    frame = attach(frame, out_counts, [*keys, *groups], ["n_out_of_range"]).select(
         *keys, *groups, F.coalesce("n_out_of_range", F.lit(0)).cast("long").alias("n_out_of_range")
     )
-    if keys == [_CONST]:
-        bins_df, frame = bins_df.drop(_CONST), frame.drop(_CONST)
     return bins_df, frame, k
 
 
 def psi_from_counts(cells: DataFrame, by: Sequence[str], e_count: str = "n_expected", a_count: str = "n_actual") -> DataFrame:
-    """``by..., psi, n_expected, n_actual`` from per-cell counts (bins or categories).
+    """``by..., psi, n_expected, n_actual`` from per-cell counts (every cell present).
 
     Shares divide by each side's total over the cells; psi is null when a side is empty.
     """
@@ -190,15 +186,15 @@ def psi_from_counts(cells: DataFrame, by: Sequence[str], e_count: str = "n_expec
     e0 = F.when(e == 0, F.lit(EPSILON)).otherwise(e)
     a0 = F.when(a == 0, F.lit(EPSILON)).otherwise(a)
     term = (e0 - a0) * F.log(e0 / a0)
+    both = (F.col("_ne") > 0) & (F.col("_na") > 0)
     psi = (
-        cells.join(totals, by)
-        .where((F.col("_ne") > 0) & (F.col("_na") > 0))
+        attach(cells, totals, by, ["_ne", "_na"], how="inner")
         .groupBy(*by)
-        .agg(F.sum(term).alias("psi"))
+        .agg(F.sum(F.when(both, term)).alias("_psi"), F.first("_ne").alias("_ne"), F.first("_na").alias("_na"))
     )
-    return totals.join(psi, by, "left").select(
+    return psi.select(
         *by,
-        "psi",
+        F.when(both, F.col("_psi")).alias("psi"),
         F.coalesce("_ne", F.lit(0)).cast("long").alias("n_expected"),
         F.coalesce("_na", F.lit(0)).cast("long").alias("n_actual"),
     )
@@ -218,72 +214,76 @@ def psi_numeric(
     """
     bins_df, frame, _ = histogram(expected, actual, bins, keys, groups, weight=weight)
     by = [*keys, *groups]
-    if not by:
-        bins_df = bins_df.withColumn(_CONST, F.lit(0))
-        frame = frame.withColumn(_CONST, F.lit(0))
-        by = [_CONST]
-    out = psi_from_counts(bins_df, by).join(frame, by)
-    return out.drop(_CONST) if by == [_CONST] else out
+    psi = psi_from_counts(bins_df, by)
+    if by:
+        return psi.join(frame, by)
+    return psi.select("*", frame.select("n_out_of_range").scalar().alias("n_out_of_range"))
 
 
 # ---------------------------------------------------------------- categories
 
 
-def category_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """``keys..., groups..., value, n_expected, n_actual`` over the union of categories.
-
-    Each comparison gets every baseline category of its key (absent ones count 0), so the
-    baseline is joined to the comparisons once per key: categories x comparisons rows,
-    independent of the number of actual rows.
-    """
-    expected, actual, keys = _keyed(expected, actual, keys)
-    groups = list(groups)
-    value = F.col("value").cast("string")
-    exp = expected.where(F.col("value").isNotNull()).groupBy(*keys, value.alias("value")).agg(_count(weight).alias("n_expected"))
-    act = actual.where(F.col("value").isNotNull()).groupBy(*keys, *groups, value.alias("value")).agg(_count(weight).alias("n_actual"))
-    frame = _frame(expected, actual, keys, groups)
-    exp_per_group = frame.join(exp, keys) if groups else exp
-    cells = exp_per_group.join(act, [*keys, *groups, "value"], "full_outer").select(
-        *keys,
-        *groups,
-        "value",
-        F.coalesce("n_expected", F.lit(0)).cast("long").alias("n_expected"),
-        F.coalesce("n_actual", F.lit(0)).cast("long").alias("n_actual"),
-    )
-    return cells.drop(_CONST) if keys == [_CONST] else cells
-
-
 def category_shares(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """``value, share_expected, share_actual`` over the union of values."""
-    cells = category_counts(expected, actual)
-    w = Window.partitionBy()
-    return cells.select(
+    """``value, share_expected, share_actual`` over the union of values (0 where absent)."""
+    value = F.col("value").cast("string")
+    exp = expected.where(F.col("value").isNotNull()).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("_ce"))
+    act = actual.where(F.col("value").isNotNull()).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("_ca"))
+    n_e = exp.select(F.sum("_ce")).scalar()
+    n_a = act.select(F.sum("_ca")).scalar()
+    return exp.join(act, "value", "full_outer").select(
         "value",
-        F.coalesce(F.col("n_expected") / F.sum("n_expected").over(w), F.lit(0.0)).alias("share_expected"),
-        F.coalesce(F.col("n_actual") / F.sum("n_actual").over(w), F.lit(0.0)).alias("share_actual"),
+        F.coalesce(F.col("_ce") / n_e, F.lit(0.0)).alias("share_expected"),
+        F.coalesce(F.col("_ca") / n_a, F.lit(0.0)).alias("share_actual"),
     )
 
 
 def psi_categorical(expected: DataFrame, actual: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """``keys..., groups..., psi, n_categories, n_expected, n_actual`` per comparison."""
+    """``keys..., groups..., psi, n_categories, n_expected, n_actual`` per comparison.
+
+    Each category of a comparison's actual side is joined to its baseline share; the
+    baseline-only categories add ``T - matched`` where ``T`` is the per-key sum of their
+    terms ``(e - 1e-8) * ln(e / 1e-8)``. The work grows with the categories actually
+    present, never with baseline categories times groups.
+    """
+    keys, groups = list(keys), list(groups)
     by = [*keys, *groups]
-    cells = category_counts(expected, actual, keys, groups, weight)
-    if not by:
-        cells = cells.withColumn(_CONST, F.lit(0))
-        by = [_CONST]
-    counts = cells.groupBy(*by).agg(F.count(F.lit(1)).alias("n_categories"))
-    out = psi_from_counts(cells, by).join(counts, by)
-    if groups or keys:
-        frame = _frame(expected, actual, list(keys), list(groups))
-        out = frame.join(out, by, "left").select(
-            *by,
-            "psi",
-            F.coalesce("n_categories", F.lit(0)).cast("long").alias("n_categories"),
-            F.coalesce("n_expected", F.lit(0)).cast("long").alias("n_expected"),
-            F.coalesce("n_actual", F.lit(0)).cast("long").alias("n_actual"),
+    value = F.col("value").cast("string")
+    base = expected.where(F.col("value").isNotNull()).groupBy(*keys, value.alias("value")).agg(_count(weight).alias("_ce"))
+    per_key = base.groupBy(*keys).agg(F.sum("_ce").alias("_ne"), F.count(F.lit(1)).alias("_nb"))
+    e = F.col("_ce") / F.col("_ne")
+    shares = attach(base, per_key, keys, ["_ne"], how="inner").select(
+        *keys, "value", e.alias("_e"), ((e - F.lit(EPSILON)) * F.log(e / F.lit(EPSILON))).alias("_t")
+    )
+    per_key = attach(per_key, shares.groupBy(*keys).agg(F.sum("_t").alias("_tb")), keys, ["_tb"])
+
+    act = actual.where(F.col("value").isNotNull()).groupBy(*by, value.alias("value")).agg(_count(weight).alias("_ca"))
+    act = attach(act, act.groupBy(*by).agg(F.sum("_ca").alias("_na")), by, ["_na"], how="inner")
+    a = F.col("_ca") / F.col("_na")
+    matched = F.col("_e").isNotNull()
+    e_or_eps = F.coalesce(F.col("_e"), F.lit(EPSILON))
+    sums = (
+        act.join(shares, [*keys, "value"], "left")
+        .groupBy(*by)
+        .agg(
+            F.first("_na").alias("_na"),
+            F.sum((e_or_eps - a) * F.log(e_or_eps / a)).alias("_sa"),
+            F.sum(F.when(matched, F.col("_t")).otherwise(F.lit(0.0))).alias("_tm"),
+            F.count(F.when(matched, 1)).alias("_nm"),
+            F.count(F.when(~matched, 1)).alias("_nu"),
         )
-    out = out.select(*by, "psi", F.col("n_categories").cast("long"), "n_expected", "n_actual")
-    return out.drop(_CONST) if by == [_CONST] else out
+    )
+    frame = _frame(expected, actual, keys, groups)
+    out = attach(attach(frame, sums, by, ["_na", "_sa", "_tm", "_nm", "_nu"]), per_key, keys, ["_ne", "_nb", "_tb"])
+    n_e = F.coalesce("_ne", F.lit(0))
+    n_a = F.coalesce("_na", F.lit(0))
+    rest = F.when(F.coalesce("_nm", F.lit(0)) < F.coalesce("_nb", F.lit(0)), F.col("_tb") - F.coalesce("_tm", F.lit(0.0))).otherwise(F.lit(0.0))
+    return out.select(
+        *by,
+        F.when((n_e > 0) & (n_a > 0), F.col("_sa") + rest).alias("psi"),
+        (F.coalesce("_nb", F.lit(0)) + F.coalesce("_nu", F.lit(0))).cast("long").alias("n_categories"),
+        n_e.cast("long").alias("n_expected"),
+        n_a.cast("long").alias("n_actual"),
+    )
 
 
 # ---------------------------------------------------------------- two-sample KS
@@ -312,77 +312,74 @@ def ks_two_sample(
     weight: str | None = None,
 ) -> DataFrame:
     """``keys..., groups..., d, p, n1, n2, method`` per comparison (n1 baseline, n2 actual)."""
-    expected, actual, keys = _keyed(expected, actual, keys)
-    groups = list(groups)
+    keys, groups = list(keys), list(groups)
+    by = [*keys, *groups]
+    spark = expected.sparkSession
     frame = _frame(expected, actual, keys, groups)
     v = F.col("value").cast("double")
     base = expected.where(finite(F.col("value"))).groupBy(*keys, v.alias("value")).agg(_count(weight).alias("_cb"))
-    act = actual.where(finite(F.col("value"))).groupBy(*keys, *groups, v.alias("value")).agg(_count(weight).alias("_ca"))
+    act = actual.where(finite(F.col("value"))).groupBy(*by, v.alias("value")).agg(_count(weight).alias("_ca"))
     n_base = base.groupBy(*keys).agg(F.sum("_cb").alias("n1"))
-    n_act = act.groupBy(*keys, *groups).agg(F.sum("_ca").alias("n2"))
+    n_act = act.groupBy(*by).agg(F.sum("_ca").alias("n2"))
 
     # Cut values into ranges when one window task would take too many distinct values.
     rows = base.count() + act.count()
     cuts = _value_ranges(base.select(*keys, "value").union(act.select(*keys, "value")), keys, rows, rows_per_task)
-    if cuts is None:
-        base_b, act_b = base.withColumn("_r", F.lit(0)), act.withColumn("_r", F.lit(0))
-    else:
+    ranged = cuts is not None
+    rk = ["_r"] if ranged else []
+    if ranged:
         rng = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("value")))
-        base_b = base.join(cuts, keys).withColumn("_r", rng).drop("_cuts")
-        act_b = act.join(cuts, keys).withColumn("_r", rng).drop("_cuts")
-
-    # Offsets: baseline rows below each range per key, actual rows below each range per group.
-    # Every range seen on either side gets a baseline offset, even when the baseline has
-    # no value inside it.
-    running = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = base_b.select(*keys, "_r").union(act_b.select(*keys, "_r")).distinct()
-    base_off = (
-        ranges.join(base_b.groupBy(*keys, "_r").agg(F.sum("_cb").alias("_nr")), [*keys, "_r"], "left")
-        .select(*keys, "_r", F.coalesce(F.sum(F.coalesce("_nr", F.lit(0))).over(running), F.lit(0)).alias("_ob"))
-    )
-    running_g = Window.partitionBy(*keys, *groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    act_off = act_b.groupBy(*keys, *groups, "_r").agg(F.sum("_ca").alias("_nr")).select(
-        *keys, *groups, "_r", F.coalesce(F.sum("_nr").over(running_g), F.lit(0)).alias("_oa")
-    )
+        base_b = attach(base, cuts, keys, ["_cuts"], how="inner").withColumn("_r", rng).drop("_cuts")
+        act_b = attach(act, cuts, keys, ["_cuts"], how="inner").withColumn("_r", rng).drop("_cuts")
+    else:
+        base_b, act_b = base, act
 
-    # Baseline running counts at each actual value: both sides in one value-ordered window.
+    # Baseline running counts at each actual value: both sides in one value-ordered window
+    # per (key, range).
     null_groups = [F.lit(None).cast(actual.schema[g].dataType).alias(g) for g in groups]
-    union = base_b.select(*keys, *null_groups, "value", "_r", F.col("_cb"), F.lit(0).cast("long").alias("_ca")).unionByName(
-        act_b.select(*keys, *groups, "value", "_r", F.lit(0).cast("long").alias("_cb"), "_ca")
+    union = base_b.select(*keys, *null_groups, "value", *rk, F.col("_cb"), F.lit(0).cast("long").alias("_ca")).unionByName(
+        act_b.select(*by, "value", *rk, F.lit(0).cast("long").alias("_cb"), "_ca")
     )
-    upto = Window.partitionBy(*keys, "_r").orderBy("value").rangeBetween(Window.unboundedPreceding, 0)
-    at = Window.partitionBy(*keys, "_r", "value")
-    with_base = union.select(
-        "*",
-        F.sum("_cb").over(upto).alias("_ble"),
-        F.sum("_cb").over(at).alias("_beq"),
-    ).where(F.col("_ca") > 0)
-    own = Window.partitionBy(*keys, *groups, "_r").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    at_values = (
-        with_base.withColumn("_ale", F.sum("_ca").over(own))
-        .join(base_off, [*keys, "_r"])
-        .join(act_off, [*keys, *groups, "_r"])
-        .join(n_base, keys)
-        .join(n_act, [*keys, *groups])
+    upto = Window.partitionBy(*keys, *rk).orderBy("value").rangeBetween(Window.unboundedPreceding, 0)
+    at = Window.partitionBy(*keys, *rk, "value")
+    with_base = union.select("*", F.sum("_cb").over(upto).alias("_ble"), F.sum("_cb").over(at).alias("_beq")).where(
+        F.col("_ca") > 0
     )
-    b_le = F.col("_ble") + F.coalesce("_ob", F.lit(0))
+    own = Window.partitionBy(*by, *rk).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    at_values = with_base.withColumn("_ale", F.sum("_ca").over(own))
+    if ranged:
+        # Offsets: baseline rows below each range per key (every range seen on either side
+        # gets one, even when the baseline has no value inside it), and actual rows below
+        # each range per comparison.
+        below = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = base_b.select(*keys, "_r").union(act_b.select(*keys, "_r")).distinct()
+        base_off = ranges.join(base_b.groupBy(*keys, "_r").agg(F.sum("_cb").alias("_nr")), [*keys, "_r"], "left").select(
+            *keys, "_r", F.coalesce(F.sum(F.coalesce("_nr", F.lit(0))).over(below), F.lit(0)).alias("_ob")
+        )
+        below_g = Window.partitionBy(*by).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+        act_off = act_b.groupBy(*by, "_r").agg(F.sum("_ca").alias("_nr")).select(
+            *by, "_r", F.coalesce(F.sum("_nr").over(below_g), F.lit(0)).alias("_oa")
+        )
+        at_values = at_values.join(base_off, [*keys, "_r"]).join(act_off, [*by, "_r"])
+    else:
+        at_values = at_values.withColumn("_ob", F.lit(0)).withColumn("_oa", F.lit(0))
+    at_values = attach(attach(at_values, n_base, keys, ["n1"], how="inner"), n_act, by, ["n2"], how="inner")
+    b_le = F.col("_ble") + F.col("_ob")
     b_lt = b_le - F.col("_beq")
     a_le = F.col("_ale") + F.col("_oa")
     a_lt = a_le - F.col("_ca")
     dec = T.DecimalType(38, 0)
     gap_le = F.abs(b_le.cast(dec) * F.col("n2").cast(dec) - a_le.cast(dec) * F.col("n1").cast(dec))
     gap_lt = F.abs(b_lt.cast(dec) * F.col("n2").cast(dec) - a_lt.cast(dec) * F.col("n1").cast(dec))
-    gaps = at_values.groupBy(*keys, *groups).agg(F.max(F.greatest(gap_le, gap_lt)).alias("_gap"))
+    gaps = at_values.groupBy(*by).agg(F.max(F.greatest(gap_le, gap_lt)).alias("_gap"))
 
     # One row per comparison; spread them over tasks so that the p-value finishing step
     # (Python, per row) runs in parallel; round-robin, because a keyed repartition would be
     # satisfied by the join and then coalesced into one task.
-    parts = int(expected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = attach(attach(attach(frame, n_base, keys, ["n1"]), n_act, by, ["n2"]), gaps, by, ["_gap"])
     out = (
-        frame.join(n_base, keys, "left")
-        .join(n_act, [*keys, *groups], "left")
-        .join(gaps, [*keys, *groups], "left")
-        .withColumn("n1", F.coalesce("n1", F.lit(0)).cast("long"))
+        out.withColumn("n1", F.coalesce("n1", F.lit(0)).cast("long"))
         .withColumn("n2", F.coalesce("n2", F.lit(0)).cast("long"))
         .repartition(parts)
     )
@@ -390,13 +387,11 @@ def ks_two_sample(
     d = F.when(both, F.col("_gap").cast("double") / (F.col("n1").cast("double") * F.col("n2").cast("double")))
     small = (F.col("n1") <= EXACT_MAX_N) & (F.col("n2") <= EXACT_MAX_N)
     gap_long = F.when(both & small, F.col("_gap").cast("long"))
-    out = out.select(
-        *keys,
-        *groups,
+    return out.select(
+        *by,
         d.alias("d"),
         F.when(both, _ks_p(F.col("n1"), F.col("n2"), gap_long, d)).alias("p"),
         "n1",
         "n2",
         F.when(both, F.when(small, F.lit("exact")).otherwise(F.lit("asymptotic"))).alias("method"),
     )
-    return out.drop(_CONST) if keys == [_CONST] else out

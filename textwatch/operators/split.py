@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textwatch.operators.joins import attach
+
 # Hash-bucket width of the split, in hex digits of the MD5 (16**3 = 4096 buckets).
 BUCKET_HEX_DIGITS = 3
 # Classes beyond this count are treated as a data error rather than broadcast.
@@ -90,11 +92,14 @@ def assign_split(
     spark = df.sparkSession
     cols = df.columns
     stratified = label_col is not None
+    # The stratum column; an unstratified split has a single stratum and no such column,
+    # so that no join is keyed on a constant.
+    lk = ["_label"] if stratified else []
     work = df.withColumn("_h", hash_order(key_col, seed))
-    work = work.withColumn("_label", F.col(label_col) if stratified else F.lit(0))
-    label_type = work.schema["_label"].dataType
+    if stratified:
+        work = work.withColumn("_label", F.col(label_col))
     if counts is None:
-        counts = class_counts(work, "_label")
+        counts = class_counts(work, "_label") if stratified else {0: work.count()}
     elif not stratified:
         counts = {0: sum(counts.values())}
     if sizes is None:
@@ -104,24 +109,30 @@ def assign_split(
     work = work.withColumn("_b", F.conv(F.substring("_h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int"))
 
     # Rows per (class, bucket): a small table, at most classes x 16**digits rows.
-    buckets = work.groupBy("_label", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    quota = F.broadcast(_quota_frame(spark, sizes, label_type))
-    by_class = Window.partitionBy("_label").orderBy("_b")
+    buckets = work.groupBy(*lk, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    if stratified:
+        quota = F.broadcast(_quota_frame(spark, sizes, work.schema["_label"].dataType))
+        buckets = buckets.join(quota, "_label")
+    else:
+        buckets = buckets.withColumn("_quota", F.lit(sizes[0][0]))
+    by_class = Window.partitionBy(*lk).orderBy("_b")
     boundary = (
-        buckets.join(quota, "_label")
-        .withColumn("_incl", F.sum("_n").over(by_class.rowsBetween(Window.unboundedPreceding, 0)))
+        buckets.withColumn("_incl", F.sum("_n").over(by_class.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_before", F.col("_incl") - F.col("_n"))
         .where(F.col("_incl") >= F.col("_quota"))
-        .groupBy("_label")
+        .groupBy(*lk)
         .agg(F.min(F.struct("_b", "_before", "_quota")).alias("_m"))
-        .select("_label", "_m._b", "_m._before", "_m._quota")
-        .withColumnRenamed("_b", "_cut")
+        .select(*lk, F.col("_m._b").alias("_cut"), F.col("_m._before").alias("_before"), F.col("_m._quota").alias("_quota"))
     )
-    marked = work.join(F.broadcast(boundary), "_label")
+    if stratified:
+        marked = work.join(F.broadcast(boundary), "_label")
+    else:
+        marked = attach(work, boundary, [], ["_cut", "_before", "_quota"])
     decided = marked.where(F.col("_b") != F.col("_cut")).withColumn(
         "split", F.when(F.col("_b") < F.col("_cut"), F.lit("train")).otherwise(F.lit("test"))
     )
-    in_cut = Window.partitionBy("_label").orderBy("_h", key_col)
+    # Only the boundary bucket of each class is ranked (about n / 4096 rows per class).
+    in_cut = Window.partitionBy(*lk).orderBy("_h", key_col)
     ranked = (
         marked.where(F.col("_b") == F.col("_cut"))
         .withColumn("_r", F.row_number().over(in_cut))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from textwatch.functions.ks import asymptotic_p
 from textwatch.functions.text import hotel_key
 from textwatch.operators import drift
+from textwatch.operators.joins import attach
 from textwatch.sources.tables import read_table
 
 NUMERIC_FEATURES = ("text_length", "rating", "nightly_rate")
@@ -268,9 +269,9 @@ def events_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     exp = ev.where(_before("ts", EVENTS_SPLIT)).select("value")
     act = ev.where(~_before("ts", EVENTS_SPLIT)).select("value")
-    psi = drift.psi_numeric(exp, act, 10).withColumn("_j", F.lit(0))
-    ks = drift.ks_two_sample(exp, act).withColumn("_j", F.lit(0))
-    return psi.join(ks, "_j").select(
+    psi = drift.psi_numeric(exp, act, 10)
+    ks = drift.ks_two_sample(exp, act)
+    return attach(psi, ks, [], ["d", "p", "method"]).select(
         "psi", "n_expected", "n_actual", "n_out_of_range", F.col("d").alias("ks_d"), F.col("p").alias("ks_p"), F.col("method").alias("ks_method")
     )
 

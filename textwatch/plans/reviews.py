@@ -6,7 +6,8 @@ and encoded 1 (deceptive) / 0 (truthful). The holdout is the exact stratified 80
 keyed by ``review_id`` with seed 42.
 
 A trained model is saved under the session's shared work folder and remembered for the
-rest of the process, so the jobs that score with "the review model" train it once.
+rest of the Spark application, so the jobs that score with "the review model" train it
+once; the holdout split is likewise materialised once per application.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def review_split(spark: SparkSession, data_dir: str, params: TrainParams = Train
     The split is deterministic, so it is materialised once per process (a reliable
     checkpoint in the session's checkpoint folder) and shared by the jobs that use it.
     """
-    key = (data_dir.rstrip("/"), params.test_size, params.seed)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), params.test_size, params.seed)
     if key not in _SPLITS:
         work_dir(spark)
         corpus, counts = _corpus_and_counts(spark, data_dir)
@@ -202,7 +203,7 @@ _MODELS: dict[tuple, tuple[str, TextModel]] = {}
 
 def review_model(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams(), model_dir: str | None = None) -> tuple[str, TextModel]:
     """Train (once per process) and save the review model; returns its folder and model."""
-    key = ("reviews", data_dir.rstrip("/"), params)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), params)
     if key in _MODELS and model_dir is None:
         return _MODELS[key]
     train = train_rows(spark, data_dir, params)

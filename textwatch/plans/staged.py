@@ -20,8 +20,9 @@ from textwatch.plans.reviews import SEED, TEST_SIZE, TrainParams
 from textwatch.session import fresh_dir
 from textwatch.sources.tables import read_table
 
-_SPLITS: dict[str, str] = {}
-_STAGED_MODELS: dict[str, tuple[str, TextModel, dict | None]] = {}
+# Per Spark application: stored split folders and stage-two models.
+_SPLITS: dict[tuple, str] = {}
+_STAGED_MODELS: dict[tuple, tuple[str, TextModel, dict | None]] = {}
 
 
 def write_splits(df: DataFrame, out_dir: str) -> None:
@@ -42,12 +43,12 @@ def prepare_stored_splits(spark: SparkSession, data_dir: str, out_dir: str | Non
     split = assign_split(clean, "review_id", "label", test_size, seed)
     out = out_dir or fresh_dir(spark, "splits")
     write_splits(split, out)
-    _SPLITS[data_dir.rstrip("/")] = out
+    _SPLITS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = out
     return spark.read.parquet(out).select("review_id", "text", "label", "split")
 
 
 def _split_dir(spark: SparkSession, data_dir: str) -> str:
-    key = data_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _SPLITS:
         prepare_stored_splits(spark, data_dir)
     return _SPLITS[key]
@@ -55,7 +56,7 @@ def _split_dir(spark: SparkSession, data_dir: str) -> str:
 
 def staged_model(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()) -> tuple[str, TextModel, dict | None]:
     """Stage two (once per process): fit on the stored train split and save the model."""
-    key = data_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key in _STAGED_MODELS:
         return _STAGED_MODELS[key]
     train = read_split(spark, _split_dir(spark, data_dir), "train")
