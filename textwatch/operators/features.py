@@ -181,17 +181,20 @@ def approx_vocabulary(
     key_col: str,
     max_features: int = 20_000,
     counters: int = 20_000,
-    shards: int = 16,
+    shards: int | None = None,
 ) -> DataFrame:
     """Approximate top-``max_features`` terms from bounded frequent-item summaries.
 
-    Rows are hashed by key into ``shards``; each shard keeps a Misra-Gries summary of
-    ``counters`` counters (its counts less the ``counters + 1``-th largest count, positives
-    only), the summaries are added per term and pruned the same way once more. Every
+    Rows are hashed by key into ``shards`` (default: one per input partition); each shard
+    keeps a Misra-Gries summary of ``counters`` counters (its counts less the
+    ``counters + 1``-th largest count, positives only), the summaries are added per term
+    and pruned the same way once more. Every
     estimate undercounts the true occurrences by at most ``N / (counters + 1)`` for N total
     occurrences, and only ``shards * counters`` rows reach the merge. Returns ``term,
     term_index, est`` for the largest estimates (ties by term), indexed alphabetically.
     """
+    # One summary per input partition by default, so the summaries spread with the data.
+    shards = shards or max(1, terms_df.rdd.getNumPartitions())
     occ = explode_terms(terms_df.withColumn("_shard", F.pmod(F.xxhash64(key_col), F.lit(shards))), "terms", "_shard")
     per_shard = occ.groupBy("_shard", "term").agg(F.count(F.lit(1)).alias("_c"))
     rank = Window.partitionBy("_shard").orderBy(F.desc("_c"), F.asc("term"))

@@ -330,7 +330,10 @@ def param_sweep(spark: SparkSession, data_dir: str, grid=((1, 5000), (1, 20000),
             (ngram_max, max_features, model.params["n_terms"], report["accuracy"]["support"], report["accuracy"]["f1"], report["macro avg"]["f1"])
         )
     schema = "ngram_max int, max_features int, n_terms bigint, n_test bigint, accuracy double, macro_f1 double"
-    return spark.createDataFrame(out, schema)
+    runs = spark.createDataFrame(out, schema)
+    # Keep a record of every run (parameters and metrics), like a tracking store would.
+    runs.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{work_dir(spark)}/textwatch/runs")
+    return runs
 
 
 def language_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
