@@ -55,3 +55,33 @@ def test_fit_reaches_the_optimum_and_round_trips(spark, small_dir, tmp_path):
     a = {r["id"]: r["p"] for r in model.class_probability(test, 1).collect()}
     b2 = {r["id"]: r["p"] for r in loaded.class_probability(test, 1).collect()}
     assert a == b2
+
+
+def test_multinomial_fit_reaches_the_optimum(spark, small_dir):
+    from textwatch.operators.split import assign_split
+    from textwatch.sources.tables import read_table
+
+    rows = read_table(spark, small_dir, "reviews").where("text IS NOT NULL AND deceptive IS NOT NULL AND polarity IS NOT NULL")
+    rows = rows.select("review_id", "text", F.concat(F.lower("polarity"), F.lit("_"), F.lower("deceptive")).alias("label"))
+    train = assign_split(rows, "review_id", "label").where("split = 'train'").select("text", "label")
+    model = fit_text_classifier(train)
+    assert len(model.classes) == 4 and model.classes == sorted(model.classes)
+    feats = train.withColumn("_text", F.col("text"))
+    for stage in model.pipeline.stages[:-1]:
+        feats = stage.transform(feats)
+    data = feats.select("_features", "label").collect()
+    x = np.zeros((len(data), len(model.vocabulary)))
+    for i, r in enumerate(data):
+        x[i, r["_features"].indices] = r["_features"].values
+    y = np.zeros((len(data), 4))
+    for i, r in enumerate(data):
+        y[i, model.classes.index(r["label"])] = 1.0
+    w = model.lr.coefficientMatrix.toArray()
+    b = model.lr.interceptVector.toArray()
+    z = x @ w.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    grad_w = (p - y).T @ x + w
+    grad_b = (p - y).sum(axis=0)
+    assert np.abs(grad_w).max() < 1e-3
+    assert np.abs(grad_b).max() < 1e-3
