@@ -130,3 +130,34 @@ def corpus_counts(df: DataFrame, text_col: str, label_col: str) -> DataFrame:
         F.count(F.when(in_corpus, F.lit(1))).alias("n_corpus"),
         F.count_distinct(F.when(in_corpus, F.lower(F.col(label_col)))).alias("n_labels"),
     ).withColumn("stratified", F.col("n_labels") > 1)
+
+
+def detect_text_label_columns(df: DataFrame, exact_threshold: int = 5) -> tuple[str, str]:
+    """Pick the text and label columns of a raw table.
+
+    Text: the first column named text, review, content or opinion, else the column with
+    the greatest median string length (a null counts as "nan"; ties to the leftmost).
+    Label: the first column named label, class, target, deceptive or truthful, else the
+    first column other than the text column with at most 5 distinct non-null values.
+    Lengths and counts for all columns come from one aggregate each; wide columns are
+    ruled out by an approximate distinct count before the exact one. Raises ValueError
+    when no label column qualifies.
+    """
+    cols = df.columns
+    text = column_by_name(cols, TEXT_COLUMN_NAMES)
+    if text is None:
+        medians = df.agg(
+            *[F.median(F.length(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("nan")))).alias(f"m{i}") for i, c in enumerate(cols)]
+        ).first()
+        best = max(range(len(cols)), key=lambda i: (medians[f"m{i}"] if medians[f"m{i}"] is not None else -1.0, -i))
+        text = cols[best]
+    label = column_by_name(cols, LABEL_COLUMN_NAMES)
+    if label is None:
+        others = [c for c in cols if c != text]
+        approx = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`")).alias(c) for c in others]).first() if others else {}
+        narrow = [c for c in others if approx[c] <= 2 * exact_threshold]
+        exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in narrow]).first() if narrow else {}
+        label = next((c for c in narrow if exact[c] <= exact_threshold), None)
+        if label is None:
+            raise ValueError("no label column: none is named like a label or has at most 5 distinct values")
+    return text, label
