@@ -102,7 +102,7 @@ def fit_text_classifier(
     # The training rows feed the vocabulary, the idf and the optimiser: materialise them
     # once (with their terms) rather than re-deriving the split for each use.
     rows = train.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    terms = add_terms(rows, "text", "terms", spec.terms).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = add_terms(rows, "text", "terms", spec.terms).select("terms", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["label"]: r["count"] for r in terms.groupBy("label").count().collect()}
         if None in counts:

@@ -18,8 +18,19 @@ from pyspark.sql import types as T
 
 from textwatch.operators.joins import attach
 
-# Hash-bucket width of the split, in hex digits of the MD5 (16**3 = 4096 buckets).
+# Hash-bucket width of the split, in hex digits of the MD5: at least 3 (4096 buckets), and
+# wide enough that a bucket holds about ROWS_PER_BUCKET rows, since the one boundary bucket
+# of each class is ranked in a single task.
 BUCKET_HEX_DIGITS = 3
+ROWS_PER_BUCKET = 50_000
+
+
+def bucket_digits(n: int) -> int:
+    """Hex digits of the hash bucket for a corpus of ``n`` rows (3 to 8)."""
+    digits = BUCKET_HEX_DIGITS
+    while digits < 8 and n / 16**digits > ROWS_PER_BUCKET:
+        digits += 1
+    return digits
 # Classes beyond this count are treated as a data error rather than broadcast.
 MAX_CLASSES = 100_000
 
@@ -106,7 +117,8 @@ def assign_split(
         sizes = split_sizes(counts, test_size, stratify=stratified)
         if not stratified:
             sizes = {0: sizes[None]}
-    work = work.withColumn("_b", F.conv(F.substring("_h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int"))
+    digits = bucket_digits(sum(counts.values()))
+    work = work.withColumn("_b", F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"))
 
     # Rows per (class, bucket): a small table, at most classes x 16**digits rows.
     buckets = work.groupBy(*lk, "_b").agg(F.count(F.lit(1)).alias("_n"))
