@@ -569,3 +569,25 @@ SELECT n.day, CAST(n.n_rows AS BIGINT) AS n_rows, CAST(coalesce(o.n_terms, 0) AS
        CAST(coalesce(o.n_oov, 0) AS BIGINT) AS n_oov,
        CASE WHEN coalesce(o.n_terms, 0) = 0 THEN NULL ELSE o.n_oov / o.n_terms END AS oov_share
 FROM n LEFT JOIN o USING (day) ORDER BY day"""
+
+TERM_SHARE_DRIFT_SQL = f"""
+WITH e AS (SELECT w AS value, count(*) AS n
+           FROM (SELECT unnest({_FILTERED_SQL}) AS w FROM ({STRATIFIED_SPLIT_SQL}) WHERE split = 'train')
+           GROUP BY w),
+te AS (SELECT sum(n) AS t FROM e),
+r AS (SELECT CAST(date_trunc('week', received_at) AS DATE) AS week_start, {_FILTERED_SQL} AS f
+      FROM requests WHERE text IS NOT NULL AND trim(text, {WHITESPACE_SQL}) <> ''),
+weeks AS (SELECT DISTINCT week_start FROM r),
+a AS (SELECT week_start, w AS value, count(*) AS n FROM (SELECT week_start, unnest(f) AS w FROM r) GROUP BY week_start, w),
+ta AS (SELECT week_start, sum(n) AS t FROM a GROUP BY week_start),
+u AS (SELECT wk.week_start, e.value, e.n AS ne, a.n AS na FROM weeks wk CROSS JOIN e
+      LEFT JOIN a ON a.week_start = wk.week_start AND a.value = e.value
+      UNION ALL
+      SELECT a.week_start, a.value, NULL, a.n FROM a LEFT JOIN e ON e.value = a.value WHERE e.value IS NULL),
+s AS (SELECT u.week_start,
+             CASE WHEN coalesce(ne, 0) = 0 THEN 1e-8 ELSE ne / (SELECT t FROM te) END AS se,
+             CASE WHEN coalesce(na, 0) = 0 THEN 1e-8 ELSE na / ta.t END AS sa
+      FROM u LEFT JOIN ta USING (week_start))
+SELECT wk.week_start, CAST(coalesce(ta.t, 0) AS BIGINT) AS n_words,
+       CASE WHEN coalesce(ta.t, 0) > 0 THEN (SELECT sum((se - sa) * ln(se / sa)) FROM s WHERE s.week_start = wk.week_start) END AS psi
+FROM weeks wk LEFT JOIN ta USING (week_start) ORDER BY week_start"""
