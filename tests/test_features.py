@@ -1,8 +1,5 @@
-import math
-
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from textwatch.operators import features as feat
 

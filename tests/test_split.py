@@ -2,7 +2,6 @@ import hashlib
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from textwatch.operators.split import assign_split, split_sizes
 

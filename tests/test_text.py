@@ -1,6 +1,5 @@
 import re
 
-from pyspark.sql import functions as F
 
 from textwatch.functions.text import WHITESPACE, hotel_key, is_blank, ngrams, remove_stop_words, strip_ws, tokenize
 from textwatch.sources.tables import read_table
