@@ -17,6 +17,7 @@ from textwatch.functions.ks import asymptotic_p
 from textwatch.functions.text import hotel_key
 from textwatch.operators import drift
 from textwatch.operators.joins import attach
+from textwatch.session import work_dir
 from textwatch.sources.tables import read_table
 
 NUMERIC_FEATURES = ("text_length", "rating", "nightly_rate")
@@ -31,6 +32,13 @@ def _requests(spark, d):
     return read_table(spark, d, "requests")
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise a baseline once (reliable checkpoint in the shared folder), so every
+    day is compared with the same stored values and the baseline is not re-derived."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _values(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.col(col).alias("value"))
 
@@ -238,7 +246,7 @@ BASELINE_LAST_DAY = dt.date(2026, 7, 7)
 def drift_check_daily(spark: SparkSession, data_dir: str, first=BASELINE_FIRST_DAY, last=BASELINE_LAST_DAY) -> DataFrame:
     """Per arrival day and feature: PSI and KS against the first week of requests."""
     rows = request_features(_requests(spark, data_dir))
-    baseline = rows.where(F.col("day").between(F.lit(first), F.lit(last)))
+    baseline = freeze(rows.where(F.col("day").between(F.lit(first), F.lit(last))))
     return daily_drift(rows, "day", baseline, NUMERIC_FEATURES, ("channel",)).orderBy("day", "feature")
 
 
@@ -287,7 +295,7 @@ def events_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: PSI and KS of event values against the first week (2024-01-01 to 07)."""
     ev = _events(spark, data_dir).select(F.to_date("ts").alias("day"), "value")
-    baseline = ev.where(F.col("day").between(F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 1, 7))))
+    baseline = freeze(ev.where(F.col("day").between(F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 1, 7)))))
     return daily_drift(ev, "day", baseline, ("value",), ()).drop("feature").orderBy("day")
 
 
