@@ -82,3 +82,4 @@ def test_drift_stream_equals_batch(spark, small_dir):
             assert (a[c] is None) == (b[c] is None)
             if a[c] is not None:
                 assert abs(a[c] - b[c]) <= 1e-9 * max(1.0, abs(b[c]))
+

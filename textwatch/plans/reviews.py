@@ -591,3 +591,30 @@ s AS (SELECT u.week_start,
 SELECT wk.week_start, CAST(coalesce(ta.t, 0) AS BIGINT) AS n_words,
        CASE WHEN coalesce(ta.t, 0) > 0 THEN (SELECT sum((se - sa) * ln(se / sa)) FROM s WHERE s.week_start = wk.week_start) END AS psi
 FROM weeks wk LEFT JOIN ta USING (week_start) ORDER BY week_start"""
+
+
+def deceptive_share_by_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel chain, the share of scored requests the model calls deceptive.
+
+    Requests are joined to the ``hotels`` dimension on the canonical hotel key; independent
+    hotels (no chain) form the group 'independent', and requests naming no known hotel the
+    group 'unknown'. Fake-review campaigns often target a brand rather than one hotel.
+    """
+    from textwatch.functions.text import hotel_key
+
+    hotels = read_table(spark, data_dir, "hotels").select(
+        "hotel", F.coalesce("chain", F.lit("independent")).alias("chain")
+    )
+    s = scored_requests(spark, data_dir).withColumn("hotel", hotel_key("hotel"))
+    joined = s.join(hotels, "hotel", "left").withColumn("chain", F.coalesce("chain", F.lit("unknown")))
+    return (
+        joined.groupBy("chain")
+        .agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.count(F.when(F.col("_p1") > 0.5, 1)).alias("n_deceptive"),
+            F.count_distinct("hotel").alias("n_hotels"),
+        )
+        .withColumn("share", F.col("n_deceptive") / F.col("n_scored"))
+        .select("chain", "n_hotels", "n_scored", "n_deceptive", "share")
+        .orderBy("chain")
+    )
