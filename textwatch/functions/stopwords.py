@@ -20,8 +20,8 @@ SPARK_ENGLISH_STOP_WORDS = (
     "when's where's who's why's would"
 ).split()
 
-# The 318-word English list of scikit-learn's text vectorizers (the "english" stop list the
-# original single-machine pipeline used), in alphabetical order.
+# The 318-word English list of scikit-learn's text vectorizers (its "english" stop list),
+# in alphabetical order.
 SKLEARN_ENGLISH_STOP_WORDS = (
     "a about above across after afterwards again against all almost alone along already also "
     "although always am among amongst amoungst amount an and another any anyhow anyone "

@@ -1,6 +1,6 @@
 """Cleaning a labelled text table into a (text, label) corpus.
 
-Two cleaning paths exist, as in the original pipeline:
+Two cleaning paths exist:
 
 * the lenient path (``select_labeled`` then ``normalize_labels``): keep rows where text
   and label are present, text untouched, labels lower-cased and encoded to 1/0 when the

@@ -431,8 +431,8 @@ def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_reference_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit tf-idf weights of every review with the 318-word English stop list of the
-    original scikit-learn pipeline instead of Spark's 181-word list."""
+    """Unit tf-idf weights of every review with scikit-learn's 318-word English stop list
+    instead of Spark's 181-word list (vocabulary and idf fitted on the training rows)."""
     from textwatch.functions.stopwords import SKLEARN_ENGLISH_STOP_WORDS
 
     spec = feat.TermSpec(stop_words=tuple(SKLEARN_ENGLISH_STOP_WORDS))
