@@ -51,6 +51,7 @@ def test_fit_reaches_the_optimum_and_round_trips(spark, small_dir, tmp_path):
     model.save(path)
     loaded = TextModel.load(path, spark)
     assert loaded.classes == model.classes
+    # Review texts made up for the test.
     test = spark.createDataFrame([(1, "clean room, friendly staff"), (2, None), (3, "")], "id long, text string")
     a = {r["id"]: r["p"] for r in model.class_probability(test, 1).collect()}
     b2 = {r["id"]: r["p"] for r in loaded.class_probability(test, 1).collect()}
