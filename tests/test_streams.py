@@ -83,3 +83,14 @@ def test_drift_stream_equals_batch(spark, small_dir):
             if a[c] is not None:
                 assert abs(a[c] - b[c]) <= 1e-9 * max(1.0, abs(b[c]))
 
+
+
+def test_upload_stream_restart_adds_nothing(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="ingest-")
+    out, cp = os.path.join(run, "out"), os.path.join(run, "cp")
+    upload_stream.ingest_stream(spark, read_table_stream(spark, small_dir, "uploads"), out, cp)
+    first = _sorted(spark.read.parquet(os.path.join(out, "corpus")).drop("batch"))
+    upload_stream.ingest_stream(spark, read_table_stream(spark, small_dir, "uploads"), out, cp)
+    assert _sorted(spark.read.parquet(os.path.join(out, "corpus")).drop("batch")) == first
+    keys = [(r[0], r[1]) for r in first]
+    assert len(keys) == len(set(keys))
