@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from textwatch.llm import bpe, decontamination, jaccard_join, quality, secret_scan
+from textwatch.llm import bpe, decontamination, jaccard_join, quality, secret_scan, sharding, toxicity, warc
+from textwatch.session import fresh_dir
 from textwatch.sources.tables import read_table
 
 
@@ -55,3 +56,28 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and number of links of every document under the five-word Jaccard join."""
     return jaccard_join.similar_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+#: Bytes of text in a shard, at most.
+SHARD_BYTES = 64 * 2**20
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document."""
+    return sharding.assign_shards(read_table(spark, sf_dir, "documents").select("doc_id", "text"), SHARD_BYTES)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    model = toxicity.fit_sample(toxicity.training_sample(docs, labels))
+    scored = toxicity.score(docs, model).withColumns({"held_out": held_out, "predicted": (F.col("score") >= toxicity.TOXIC_FROM).cast("int")})
+    return scored.select("doc_id", "held_out", "score", "predicted", "n_toxic_sentences", "worst_start", "worst_end")
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the work folder and read their records back."""
+    manifest = warc.write_archives(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), fresh_dir(spark, "warc"))
+    return warc.read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
