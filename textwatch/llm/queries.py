@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from textwatch.llm import bpe, decontamination, jaccard_join, quality, secret_scan, sharding, toxicity, warc
+from textwatch.llm import bpe, decontamination, html_text, jaccard_join, pii, quality, secret_scan, sharding, toxicity, warc
 from textwatch.session import fresh_dir
 from textwatch.sources.tables import read_table
 
@@ -81,3 +81,23 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to WARC archives in the work folder and read their records back."""
     manifest = warc.write_archives(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), fresh_dir(spark, "warc"))
     return warc.read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    texts = html_text.extract_text(pages, html_text.fit_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts by kind and a digest of the patterns' matches."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_sample(docs))
+    count = lambda name: F.size(F.filter("patterns", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+    order = F.array(*map(F.lit, pii.KINDS))
+    ranked = F.array_sort(F.transform(F.concat("patterns", "added"), lambda s: F.struct(F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(secret_scan.joined_spans(F.col("patterns")), 256).alias("base_sha256"),
+        secret_scan.joined_spans(ranked).alias("spans"), F.size("added").cast("long").alias("n_added"),
+    )
