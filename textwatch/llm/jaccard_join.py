@@ -170,7 +170,7 @@ def _add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(columns, names=[*names, "shingles"]).filter(own)
 
 
-def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: float = 0.99) -> DataFrame:
+def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: float = 0.995) -> DataFrame:
     """Columns (doc_id, class_id, n_links), one row per row of ``docs`` (doc_id, text).
 
     ``n_links`` counts the other documents whose shingle sets have at least the threshold's

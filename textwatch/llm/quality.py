@@ -31,6 +31,8 @@ BAND_WIDTH = 4.5
 LEAST_SPREAD = {"chars_per_token": 0.03, "token_entropy": 0.04, "byte_share": 0.01}
 #: Bands need so many different documents; smaller classes use the bands of all languages.
 MIN_BAND_DOCS = 30
+#: Bands that are joined without moving the documents; 100,000 take about 10 MB.
+SENT_BANDS = 100_000
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
 MEASURES = list(LEAST_SPREAD)
@@ -126,12 +128,14 @@ def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
     ``measured`` is read twice, so it should be a stored table. No row is lost or repeated.
     """
     bounds = [f"{m}_{side}" for m in MEASURES for side in ("low", "high")]
-    bands = fertility_bands(measured, language)
+    bands = stored(fertility_bands(measured, language), "quality")
+    # One row for each language and length; sent to every executor unless there are very many.
+    sent = F.broadcast if bands.count() <= SENT_BANDS else lambda rows: rows
     own = bands.where("language is not null").select(F.col("language").alias("_language"), F.col("length").alias("_length"), F.struct(*bounds).alias("_own"))
     joint = bands.where("language is null").select(F.col("length").alias("_length"), F.struct(*bounds).alias("_all"))
     rows = measured.drop("base_failed", "kept", "_language", "_length", "_own", "_all")
     rows = rows.withColumns({"_language": F.coalesce(F.col(language), F.lit("")), "_length": _length_class()})
-    rows = rows.join(own, ["_language", "_length"], "left").join(joint, "_length", "left")
+    rows = rows.join(sent(own), ["_language", "_length"], "left").join(sent(joint), "_length", "left")
     band = F.coalesce("_own", "_all")
     inside = F.lit(True)
     for m in MEASURES:
