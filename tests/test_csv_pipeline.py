@@ -55,3 +55,15 @@ def test_train_and_evaluate_from_a_csv_file(spark, small_dir, tmp_path):
     rows = {r["class"]: r for r in report.collect()}
     assert rows["accuracy"]["support"] == sum(r["n"] for r in cells.collect())
     assert rows["accuracy"]["f1"] > 0.6
+
+
+def test_records_longer_than_the_header_are_refused(spark, tmp_path):
+    import pytest
+
+    from textwatch.sources.csv_files import read_csv
+
+    (tmp_path / "long.csv").write_text("a,b\n1,2\n1,2,3\n")
+    with pytest.raises(ValueError, match="1 records"):
+        read_csv(spark, str(tmp_path / "long.csv"))
+    (tmp_path / "short.csv").write_text("a,b\n1,2\n3\n")
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path / "short.csv")).orderBy("a").collect()] == [(1, 2), (3, None)]

@@ -153,3 +153,20 @@ def test_category_shares_sum_to_one(spark):
     assert sum(r["share_expected"] for r in rows) == pytest.approx(1.0)
     assert sum(r["share_actual"] for r in rows) == pytest.approx(1.0)
     assert {r["value"] for r in rows} == {"x", "y", "z"}
+
+
+def test_ks_has_a_p_value_beyond_the_exact_sizes(spark):
+    from textwatch.operators.drift import ks_two_sample
+
+    base = spark.range(10_001).selectExpr("CAST(id AS DOUBLE) AS value")
+    other = spark.range(500).selectExpr("CAST(id * 20 + 300 AS DOUBLE) AS value")
+    row = ks_two_sample(base, other).first()
+    assert row["method"] == "asymptotic" and 0 < row["p"] <= 1
+
+
+def test_limiting_series_is_one_for_tiny_gaps():
+    from textwatch.functions.ks import asymptotic_p
+
+    assert asymptotic_p(10**9, 10**9, 1e-9) == 1.0
+    # Both forms of the series agree where they meet.
+    assert abs(asymptotic_p(2 * 10**6, 2 * 10**6, 0.00070710) - asymptotic_p(2 * 10**6, 2 * 10**6, 0.00070711)) < 1e-4

@@ -58,9 +58,12 @@ def asymptotic_p(n1: int, n2: int, d: float) -> float:
         return 1.0
     n = float(np.round(n1 * n2 / (n1 + n2)))
     x = 2.0 * n * d * d
+    if x < 1.0:
+        # The same law in its other form, which needs few terms where the first needs many.
+        odd = np.arange(1, 20, 2, dtype=float)
+        return min(1.0, max(0.0, 1.0 - 2.0 * math.sqrt(math.pi / x) * float(np.sum(np.exp(-(odd * math.pi) ** 2 / (4.0 * x)))))) if x > 0 else 1.0
     # Terms fall below 1e-300 once k^2 * x exceeds ~690.
-    k_max = int(min(1_000_000, math.ceil(math.sqrt(700.0 / x)) + 1)) if x > 0 else 1_000_000
-    k = np.arange(1, k_max + 1, dtype=float)
+    k = np.arange(1, math.ceil(math.sqrt(700.0 / x)) + 2, dtype=float)
     terms = np.exp(-(k * k) * x)
     signs = np.where(k % 2 == 1, 1.0, -1.0)
     p = 2.0 * float(np.sum(signs * terms))
@@ -72,12 +75,15 @@ def method_for(n1: int, n2: int) -> str:
 
 
 def p_value(n1: int, n2: int, gap: int | None, d: float | None) -> float | None:
-    """Exact p for small samples, the limiting series otherwise; None for empty sides."""
-    if not n1 or not n2 or gap is None:
+    """Exact p for small samples, the limiting series otherwise; None for empty sides.
+
+    Only the exact form reads ``gap``, and only the series reads ``d``.
+    """
+    if not n1 or not n2:
         return None
     if method_for(n1, n2) == "exact":
-        return exact_p(int(n1), int(n2), int(gap))
-    return asymptotic_p(int(n1), int(n2), float(d))
+        return None if gap is None else exact_p(int(n1), int(n2), int(gap))
+    return None if d is None else asymptotic_p(int(n1), int(n2), float(d))
 
 
 def p_value_series(n1: pd.Series, n2: pd.Series, gap: pd.Series, d: pd.Series) -> pd.Series:

@@ -55,8 +55,8 @@ def _split_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def staged_model(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()) -> tuple[str, TextModel, dict | None]:
-    """Stage two (once per process): fit on the stored train split and save the model."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """Stage two: fit on the stored train split and save the model, once for each split and parameters."""
+    key = (spark.sparkContext.applicationId, _split_dir(spark, data_dir), repr(params))
     if key in _STAGED_MODELS:
         return _STAGED_MODELS[key]
     train = read_split(spark, _split_dir(spark, data_dir), "train")
@@ -70,9 +70,9 @@ def staged_model(spark: SparkSession, data_dir: str, params: TrainParams = Train
     return _STAGED_MODELS[key]
 
 
-def train_from_stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_stored_split(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()) -> DataFrame:
     """Stage two: one row per vocabulary term with idf and the weight toward the second class."""
-    _, model, _ = staged_model(spark, data_dir)
+    _, model, _ = staged_model(spark, data_dir, params)
     return model_terms(spark, model)
 
 

@@ -11,12 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textwatch.operators.uploads import NA_TOKENS
-
-_INT = r"^[+-]?[0-9]+$"
-_FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
+from textwatch.operators.uploads import FLOAT_FIELD, INT_FIELD, NA_TOKENS
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -28,18 +25,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV file(s) with missing-value tokens and inferred column types.
 
-    Raises FileNotFoundError when nothing exists at ``path``.
+    Raises FileNotFoundError when no file matches ``path``, and ValueError when a record has
+    more fields than the header.
     """
     if not _exists(spark, path):
-        raise FileNotFoundError(f"Data file not found: {path}")
-    raw = (
+        raise FileNotFoundError(f"no CSV file matches {path}")
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("nullValue", "\u0000")
-        .csv(path)
     )
+    named = reader.csv(path).schema
+    surplus = "_surplus"
+    while surplus in named.names:
+        surplus += "_"
+    whole = reader.schema(T.StructType([*named.fields, T.StructField(surplus, T.StringType())])).csv(path)
+    raw = whole.drop(surplus)
     na = list(NA_TOKENS)
     text = raw.select([F.when(F.col(f"`{c}`").isin(na), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     checks = []
@@ -47,10 +50,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         v = F.col(f"`{c}`")
         checks += [
             F.count(v).alias(f"n{i}"),
-            F.count(F.when(v.rlike(_INT) & v.try_cast("bigint").isNotNull(), 1)).alias(f"i{i}"),
-            F.count(F.when(v.rlike(_FLOAT), 1)).alias(f"f{i}"),
+            F.count(F.when(v.rlike(INT_FIELD) & v.try_cast("bigint").isNotNull(), 1)).alias(f"i{i}"),
+            F.count(F.when(v.rlike(FLOAT_FIELD), 1)).alias(f"f{i}"),
             F.count(F.when(F.lower(v).isin("true", "false"), 1)).alias(f"b{i}"),
         ]
+    too_long = whole.where(F.col(surplus).isNotNull()).count()
+    if too_long:
+        raise ValueError(f"{too_long} records in {path} have more fields than the header")
     stats = text.agg(*checks).first() if checks else None
     out = []
     for i, c in enumerate(text.columns):
