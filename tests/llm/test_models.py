@@ -33,8 +33,9 @@ def test_personal_data_patterns_and_repeats(spark, odd_docs):
     ]
     rng = np.random.default_rng(6)
     number = lambda: f"{rng.integers(200, 999)}-{rng.integers(1000, 9999)}"
-    train = [f"call +1 (301) {number()} today, order {rng.integers(10, 99)} is ready" for _ in range(300)]
-    train += [f"part {number()} of {rng.integers(10, 99)} was sold" for _ in range(300)]
+    twice = lambda before, n, between, after: f"{before} {n} {between} {n} {after}"
+    train = [twice("call +1 (301)", number(), "today, I repeat +1 (301)", "please") for _ in range(300)]
+    train += [twice("part", number(), "was sold and part", "too") for _ in range(300)]
     field = pii.fit(train)
     docs = spark.createDataFrame([(1, "call +1 (301) 555-0346 now. Later we rang 555-0346 again"), (2, "part 555-0346 of 12 was sold")], "doc_id long, text string")
     rows = {r["doc_id"]: r for r in pii.find_personal_data(docs, field).collect()}
