@@ -32,6 +32,8 @@ TOKEN = re.compile(r"\S++")
 #: Documents that the field is trained on, at most.
 SAMPLE_DOCS = 3000
 EPOCHS = 200
+#: Strength of the pull of all weights towards 0.
+PRIOR = 0.005
 #: Rounds of message passing, and the probability from which a token is reported.
 ROUNDS = 8
 REPORTED_FROM = 0.9
@@ -184,7 +186,7 @@ def fit(texts: list[str]) -> RandomField:
             np.add.at(s.T, truth[edges[:, 1]], slope[edges[:, 0]])
             slopes.append(s)
         for w, s, q in zip((weights, *pairs), slopes, squares):
-            s -= 0.05 * w
+            s -= PRIOR * w
             q += s**2
             w += 0.3 * s / np.sqrt(q)
     return RandomField({f: weights[i].tolist() for f, i in names.items()}, pairs[0].tolist(), pairs[1].tolist())
