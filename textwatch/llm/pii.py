@@ -188,7 +188,7 @@ def fit(texts: list[str]) -> RandomField:
         for w, s, q in zip((weights, *pairs), slopes, squares):
             s -= PRIOR * w
             q += s**2
-            w += 0.3 * s / np.sqrt(q)
+            w += s / np.sqrt(q)
     return RandomField({f: weights[i].tolist() for f, i in names.items()}, pairs[0].tolist(), pairs[1].tolist())
 
 
