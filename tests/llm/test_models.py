@@ -37,9 +37,18 @@ def test_personal_data_patterns_and_repeats(spark, odd_docs):
     train = [twice("call +1 (301)", number(), "today, I repeat +1 (301)", "please") for _ in range(300)]
     train += [twice("part", number(), "was sold and part", "too") for _ in range(300)]
     field = pii.fit(train)
-    docs = spark.createDataFrame([(1, "call +1 (301) 555-0346 now. Later we rang 555-0346 again"), (2, "part 555-0346 of 12 was sold")], "doc_id long, text string")
-    rows = {r["doc_id"]: r for r in pii.find_personal_data(docs, field).collect()}
-    assert [(s["kind"], s["start"]) for s in rows[1]["added"]] == [("phone", 42)] and not rows[2]["added"]
+
+    def last_is_phone(text):
+        return field.probabilities(pii.marked_tokens([text]))[-1][pii.LABELS.index("phone")]
+
+    # The last number stands in a context that says nothing; only its first mention tells.
+    assert last_is_phone("call +1 (301) 555-0346 now. Later we rang 555-0346 again") > 0.8
+    assert last_is_phone("part 555-0346 was sold. Later we rang 555-0346 again") < 0.2
+    assert 0.2 < last_is_phone("Later we rang 555-0346 again") < 0.8
+    # Where the field is sure, it reports what no pattern matches.
+    docs = spark.createDataFrame([(1, "call +1 (301)\n555-0346 today, I repeat +1 (301)\n555-0346 please")], "doc_id long, text string")
+    row = pii.find_personal_data(docs, field).first()
+    assert not row["patterns"] and {s["kind"] for s in row["added"]} == {"phone"}
     assert all(not r["patterns"] and not r["added"] for r in pii.find_personal_data(odd_docs, field).collect())
 
 

@@ -83,6 +83,8 @@ class Tokens:
     features: list[list[str]]
     chain: np.ndarray
     skip: np.ndarray
+    #: Labels that a token can't have: numbers have no letters, addresses have an at sign.
+    barred: np.ndarray
 
 
 def _features(token: str, before: str) -> list[str]:
@@ -94,7 +96,7 @@ def _features(token: str, before: str) -> list[str]:
 
 def marked_tokens(texts: list[str]) -> Tokens:
     """Every token with a digit or an at sign; repeated ones are linked to their last occurrence."""
-    rows, features, chain, skip = [], [], [], []
+    rows, features, chain, skip, barred = [], [], [], [], []
     for document, text in enumerate(texts):
         if not MARKED.search(text):
             continue
@@ -114,10 +116,12 @@ def marked_tokens(texts: list[str]) -> Tokens:
                     last[key] = node
                 rows.append((document, *m.span()))
                 features.append(_features(token, before))
+                letters = any(map(str.isalpha, token))
+                barred.append((False, "@" not in token, letters, letters, letters))
                 end = m.end()
             before = token
     document, start, stop = np.array(rows, dtype=np.int64).reshape(-1, 3).T
-    return Tokens(document, start, stop, features, *(np.array(e, dtype=np.int64).reshape(-1, 2) for e in (chain, skip)))
+    return Tokens(document, start, stop, features, *(np.array(e, dtype=np.int64).reshape(-1, 2) for e in (chain, skip)), np.array(barred, dtype=bool).reshape(-1, len(LABELS)))
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -136,7 +140,7 @@ class RandomField:
     def probabilities(self, tokens: Tokens) -> np.ndarray:
         """Each token's label probabilities after loopy message passing."""
         nothing = [0.0] * len(LABELS)
-        own = np.array([np.sum([self.weights.get(f, nothing) for f in fs], axis=0) for fs in tokens.features]).reshape(-1, len(LABELS))
+        own = np.array([np.sum([self.weights.get(f, nothing) for f in fs], axis=0) for fs in tokens.features]).reshape(-1, len(LABELS)) - 50.0 * tokens.barred
         edges = np.concatenate([tokens.chain, tokens.skip])
         potential = np.concatenate([np.repeat(np.array(p)[None], len(e), axis=0) for p, e in ((self.chain, tokens.chain), (self.skip, tokens.skip))])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
@@ -164,6 +168,7 @@ def fit(texts: list[str]) -> RandomField:
         for kind, start, end in pattern_spans(text) if low < high else []:
             inside = (tokens.start[low:high] < end) & (tokens.end[low:high] > start)
             truth[low:high][inside] = LABELS.index(kind)
+    truth[tokens.barred[np.arange(len(truth)), truth]] = 0
     names = {f: i for i, f in enumerate(sorted({f for fs in tokens.features for f in fs}))}
     owner = np.repeat(np.arange(len(truth)), [len(fs) for fs in tokens.features])
     feature = np.array([names[f] for fs in tokens.features for f in fs], dtype=np.int64)
@@ -172,7 +177,7 @@ def fit(texts: list[str]) -> RandomField:
     squares = [np.full_like(w, 1e-6) for w in (weights, *pairs)]
     goal = np.eye(size)[truth]
     for _ in range(EPOCHS if len(truth) else 0):
-        odds = np.zeros((len(truth), size))
+        odds = -50.0 * tokens.barred
         np.add.at(odds, owner, weights[feature])
         for pair, edges in zip(pairs, (tokens.chain, tokens.skip)):
             np.add.at(odds, edges[:, 1], pair[truth[edges[:, 0]]])
