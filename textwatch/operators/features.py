@@ -136,36 +136,44 @@ def idf_table(terms_df: DataFrame, vocab: DataFrame, terms_col: str = "terms", n
 def term_counts(terms_df: DataFrame, vocab_terms: DataFrame, keys: Sequence[str], terms_col: str = "terms") -> DataFrame:
     """Occurrences of each vocabulary term per input row, in long form.
 
-    A row id keeps repeated input rows apart, so a repeated row repeats its output. The
-    vocabulary side is bounded by ``max_features`` and broadcast.
+    Each row is counted where it stands, so nothing is shuffled and a repeated row repeats
+    its output. The vocabulary, bounded by ``max_features``, goes through the driver.
     """
-    rows = terms_df.withColumn("_row", F.monotonically_increasing_id())
-    return (
-        explode_terms(rows, terms_col, *keys, "_row")
-        .join(F.broadcast(vocab_terms.select("term")), "term", "left_semi")
-        .groupBy("_row", *keys, "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .drop("_row")
-    )
+    vocabulary = [r["term"] for r in vocab_terms.select("term").collect()]
+    entries = _vector_entries(terms_df, vocabulary, [1.0] * len(vocabulary), keys, terms_col, unit=False)
+    return entries.select(*keys, "term", F.col("_value").cast("long").alias("n"))
 
 
 def tfidf_long(terms_df: DataFrame, idf: DataFrame, keys: Sequence[str], terms_col: str = "terms") -> DataFrame:
     """Unit-length tf-idf weights per input row and vocabulary term, in long form.
 
-    Exploded terms are hash-partitioned once by a row id; the per-row counts and the L2
-    norm window both reuse that partitioning, so there is a single shuffle.
+    Like ``term_counts``, this works on each row where it stands.
     """
-    rows = terms_df.withColumn("_row", F.monotonically_increasing_id())
-    counts = (
-        explode_terms(rows, terms_col, *keys, "_row")
-        .join(F.broadcast(idf.select("term", "idf")), "term")
-        .repartition("_row")
-        .groupBy("_row", *keys, "term", "idf")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("raw", F.col("n") * F.col("idf"))
+    rows = idf.select("term", "idf").collect()
+    entries = _vector_entries(terms_df, [r["term"] for r in rows], [r["idf"] for r in rows], keys, terms_col)
+    return entries.select(*keys, "term", F.col("_value").alias("weight"))
+
+
+def _vector_entries(terms_df: DataFrame, vocabulary: list[str], idf: list[float], keys: Sequence[str], terms_col: str, unit: bool = True) -> DataFrame:
+    """``keys..., term, _value`` for the entries of each row's term vector."""
+    vectors = terms_df.select(*keys, F.coalesce(F.col(terms_col), F.array().cast("array<string>")).alias("_terms"))
+    if not vocabulary:
+        return vectors.where(F.lit(False)).select(*keys, F.lit("").alias("term"), F.lit(0.0).alias("_value"))
+    stages = vector_stages(vocabulary, idf, out="_features")
+    for stage in stages if unit else stages[:1]:
+        vectors = stage.transform(vectors)
+    vector = F.unwrap_udt("_features" if unit else "_tf")
+    # An outer explode, for the reason given at explode_terms.
+    entries = vectors.select(*keys, vector["indices"].alias("_at"), vector["values"].alias("_value")).select(
+        *keys, F.explode_outer(F.arrays_zip("_at", "_value")).alias("_entry")
+    )
+    terms = terms_df.sparkSession.createDataFrame(list(enumerate(vocabulary)), "_at int, term string")
+    return (
+        entries.where(F.col("_entry").isNotNull())
+        .select(*keys, "_entry.*")
+        .join(F.broadcast(terms), "_at")
+        .select(*keys, "term", "_value")
     )
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("_row")))
-    return counts.select(*keys, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def vector_stages(vocabulary: list[str], idf: list[float], terms_col: str = "_terms", out: str = "_features") -> list:
