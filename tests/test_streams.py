@@ -6,7 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from textwatch.operators.verdicts import public_columns, summarize
 from textwatch.plans import audits, monitoring, reviews, uploads
+from textwatch.sources import versioned
 from textwatch.sources.streams import read_table_stream
 from textwatch.sources.tables import read_table
 from textwatch.streaming import drift as drift_stream
@@ -37,15 +39,12 @@ def test_verdict_stream_equals_batch_and_ignores_replays(spark, small_dir):
     table.write.parquet(os.path.join(source, "a"))
     stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(source)
     root, cp = os.path.join(run, "table"), os.path.join(run, "cp")
-    verdicts.verdict_stream(spark, stream, root, cp)
+    verdicts.verdict_stream(stream, root, cp)
     # The same audits delivered again in a new file change nothing.
     table.write.parquet(os.path.join(source, "b"))
     stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(source)
-    verdicts.verdict_stream(spark, stream, root, cp)
-    from textwatch.sources import versioned
-    from textwatch.operators.verdicts import public_columns
-
-    got = _sorted(public_columns(versioned.latest(spark, root)))
+    verdicts.verdict_stream(stream, root, cp)
+    got = _sorted(public_columns(summarize(versioned.slices(spark, root))))
     assert got == _sorted(audits.current_verdicts(spark, small_dir))
 
 

@@ -1,9 +1,9 @@
-"""A Parquet table kept as numbered versions, for upserts without a table format.
+"""A Parquet table kept as numbered slices, for exactly-once additions without a table format.
 
-Each write goes to ``<root>/v=<version>``; readers take the highest version that has a
-``_SUCCESS`` marker. Writing the same version again replaces it, so a retried streaming
-micro-batch (which reuses its batch id as the version) is idempotent. Spark's Hadoop
-file system API does the listing, so the root may be any shared store.
+Each write goes to ``<root>/v=<version>``; readers take all slices that have a ``_SUCCESS``
+marker. Writing the same version again replaces it, so a retried streaming micro-batch
+(which reuses its batch id as the version) is idempotent. Spark's Hadoop file system API
+does the listing, so the root may be any shared store.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``before`` if given), or None."""
-    vs = [v for v in versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/v={vs[-1]}") if vs else None
+def slices(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The rows of all committed slices (below ``before`` if given), or None without any."""
+    paths = [f"{root}/v={v}" for v in versions(spark, root) if before is None or v < before]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:

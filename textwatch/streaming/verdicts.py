@@ -1,32 +1,25 @@
-"""Keeping the current-verdict table up to date as audits stream in.
-
-Replayed audits are dropped by the stream's own de-duplication state on ``audit_id``, so
-each micro-batch holds only audits never counted before. ``foreachBatch`` merges the
-batch's summary into the verdict table as a new version numbered by the batch id;
-rerunning a batch after a failure rewrites the same version from the same inputs, so the
-table is exactly-once. The merge keeps the greater ``(audited_at, audit_id)`` per request,
-so arrival order does not matter.
+"""Keeping the current verdicts up to date as audits stream in.
+
+``foreachBatch`` stores each micro-batch's new decisive audits as a slice numbered by the
+batch id. Audits stored before are left out, so replays change nothing however late they
+come, and the stream keeps no state of its own. A batch rerun after a failure replaces its
+slice. The latest audit of a request wins whatever order they arrive in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textwatch.operators.verdicts import decisive_audits, merge_verdicts, public_columns, summarize
+from textwatch.operators.verdicts import add_audits, public_columns, summarize
+from textwatch.session import fresh_dir
 from textwatch.sources import versioned
 from textwatch.sources.streams import read_table_stream, run_available
 
 
-def verdict_stream(spark: SparkSession, audits: DataFrame, table_root: str, checkpoint_dir: str) -> None:
-    """Merge a stream of audits into the versioned verdict table at ``table_root``."""
-    fresh = decisive_audits(audits.dropDuplicates(["audit_id"]), dedupe=False)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = versioned.latest(batch.sparkSession, table_root, before=batch_id)
-        versioned.write_version(merge_verdicts(current, summarize(batch)), table_root, batch_id)
-
+def verdict_stream(audits: DataFrame, table_root: str, checkpoint_dir: str) -> None:
+    """Add a stream of audits to the stored ones at ``table_root``."""
     query = (
-        fresh.writeStream.foreachBatch(merge_batch)
+        audits.writeStream.foreachBatch(lambda batch, batch_id: add_audits(batch, table_root, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -35,13 +28,11 @@ def verdict_stream(spark: SparkSession, audits: DataFrame, table_root: str, chec
 
 
 def current_verdicts_stream(spark: SparkSession, data_dir: str, table_root: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
-    """Stream the audits table into a verdict table; returns its latest version."""
-    from textwatch.session import fresh_dir
-
+    """Stream the audits table into stored audits; returns the current verdict of each request."""
     run = fresh_dir(spark, "verdict_stream")
     root, cp = table_root or f"{run}/table", checkpoint_dir or f"{run}/checkpoint"
-    verdict_stream(spark, read_table_stream(spark, data_dir, "audits"), root, cp)
-    table = versioned.latest(spark, root)
+    verdict_stream(read_table_stream(spark, data_dir, "audits"), root, cp)
+    table = versioned.slices(spark, root)
     if table is None:
         return spark.createDataFrame([], "request_id bigint, label int, audit_id bigint, audited_at timestamp, n_audits bigint, changed boolean")
-    return public_columns(table)
+    return public_columns(summarize(table))
