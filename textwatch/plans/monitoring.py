@@ -32,11 +32,14 @@ def _requests(spark, d):
     return read_table(spark, d, "requests")
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a baseline once (reliable checkpoint in the shared folder), so every
-    day is compared with the same stored values and the baseline is not re-derived."""
+def counted(df: DataFrame) -> DataFrame:
+    """The different rows of ``df`` with their number ``n``, stored once in the shared folder.
+
+    All comparisons of a job read these counts. The rows themselves are read once, and are
+    counted before anything is shuffled, so a feature or hotel with most rows is no hot key.
+    """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
 
 
 def _values(df: DataFrame, col: str) -> DataFrame:
@@ -135,9 +138,9 @@ def ks_two_sample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature: PSI for all, KS for numeric ones, requests against reviews."""
     rev, req = _reviews(spark, data_dir), _requests(spark, data_dir)
-    exp_num, act_num = _numeric_long(rev), _numeric_long(req)
-    psi = drift.psi_numeric(exp_num, act_num, 10, keys=["feature"])
-    ks = drift.ks_two_sample(exp_num, act_num, keys=["feature"])
+    exp_num, act_num = counted(_numeric_long(rev)), counted(_numeric_long(req))
+    psi = drift.psi_numeric(exp_num, act_num, 10, keys=["feature"], weight="n")
+    ks = drift.ks_two_sample(exp_num, act_num, keys=["feature"], weight="n")
     numeric = psi.join(ks, "feature").select(
         "feature",
         F.lit("numeric").alias("kind"),
@@ -170,9 +173,9 @@ def rating_drift_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
             hotel_key("hotel").alias("hotel"), F.col("rating").cast("double").alias("value")
         )
 
-    exp, act = ratings(_reviews(spark, data_dir)), ratings(_requests(spark, data_dir))
-    psi = drift.psi_numeric(exp, act, 10, keys=["hotel"])
-    ks = drift.ks_two_sample(exp, act, keys=["hotel"])
+    exp, act = counted(ratings(_reviews(spark, data_dir))), counted(ratings(_requests(spark, data_dir)))
+    psi = drift.psi_numeric(exp, act, 10, keys=["hotel"], weight="n")
+    ks = drift.ks_two_sample(exp, act, keys=["hotel"], weight="n")
     return psi.join(ks, "hotel").select(
         "hotel", "psi", "n_expected", "n_actual", "n_out_of_range",
         F.col("d").alias("ks_d"), F.col("p").alias("ks_p"), F.col("method").alias("ks_method"),
@@ -216,16 +219,19 @@ def daily_drift_long(
     return out
 
 
-def daily_drift(rows: DataFrame, day_col: str, baseline: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
-    """Per (day, feature): PSI and KS of each day's values against a frozen baseline.
+def daily_drift(rows: DataFrame, day_col: str, first: dt.date, last: dt.date, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
+    """Per (day, feature): PSI and KS of each day's values against the days from first to last.
 
-    ``rows`` and ``baseline`` hold one column per feature; ``day_col`` groups ``rows``.
+    ``rows`` holds one column per feature. The baseline is a part of the stored daily counts.
     """
-    nb = long_features(baseline, numeric, "double") if numeric else None
-    nd = long_features(rows, numeric, "double", day_col) if numeric else None
-    cb = long_features(baseline, categorical, "string") if categorical else None
-    cd = long_features(rows, categorical, "string", day_col) if categorical else None
-    return daily_drift_long(nb, nd, cb, cd, day_col)
+
+    def sides(features: tuple[str, ...], kind: str) -> tuple[DataFrame | None, DataFrame | None]:
+        if not features:
+            return None, None
+        days = counted(long_features(rows, features, kind, day_col))
+        return days.where(F.col(day_col).between(F.lit(first), F.lit(last))).drop(day_col), days
+
+    return daily_drift_long(*sides(numeric, "double"), *sides(categorical, "string"), day_col, weight="n")
 
 
 def request_features(df: DataFrame) -> DataFrame:
@@ -246,8 +252,7 @@ BASELINE_LAST_DAY = dt.date(2026, 7, 7)
 def drift_check_daily(spark: SparkSession, data_dir: str, first=BASELINE_FIRST_DAY, last=BASELINE_LAST_DAY) -> DataFrame:
     """Per arrival day and feature: PSI and KS against the first week of requests."""
     rows = request_features(_requests(spark, data_dir))
-    baseline = freeze(rows.where(F.col("day").between(F.lit(first), F.lit(last))))
-    return daily_drift(rows, "day", baseline, NUMERIC_FEATURES, ("channel",)).orderBy("day", "feature")
+    return daily_drift(rows, "day", first, last, NUMERIC_FEATURES, ("channel",)).orderBy("day", "feature")
 
 
 def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,10 +280,10 @@ def _before(col: str, when: dt.datetime):
 def events_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI and KS of event values from 2024-01-16 on against the values before."""
     ev = _events(spark, data_dir)
-    exp = ev.where(_before("ts", EVENTS_SPLIT)).select("value")
-    act = ev.where(~_before("ts", EVENTS_SPLIT)).select("value")
-    psi = drift.psi_numeric(exp, act, 10)
-    ks = drift.ks_two_sample(exp, act)
+    exp = counted(ev.where(_before("ts", EVENTS_SPLIT)).select("value"))
+    act = counted(ev.where(~_before("ts", EVENTS_SPLIT)).select("value"))
+    psi = drift.psi_numeric(exp, act, 10, weight="n")
+    ks = drift.ks_two_sample(exp, act, weight="n")
     return attach(psi, ks, [], ["d", "p", "method"]).select(
         "psi", "n_expected", "n_actual", "n_out_of_range", F.col("d").alias("ks_d"), F.col("p").alias("ks_p"), F.col("method").alias("ks_method")
     )
@@ -295,8 +300,7 @@ def events_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: PSI and KS of event values against the first week (2024-01-01 to 07)."""
     ev = _events(spark, data_dir).select(F.to_date("ts").alias("day"), "value")
-    baseline = freeze(ev.where(F.col("day").between(F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 1, 7)))))
-    return daily_drift(ev, "day", baseline, ("value",), ()).drop("feature").orderBy("day")
+    return daily_drift(ev, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 7), ("value",), ()).drop("feature").orderBy("day")
 
 
 # ---------------------------------------------------------------- reference SQL
