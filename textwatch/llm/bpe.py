@@ -43,23 +43,40 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+def _read_tokens(path: str) -> tuple[list[bytes], dict[int, bytes]]:
+    """The bytes of all tokens of a byte-level BPE file in order of id, and those of its added tokens."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    letters = _byte_letters()
+    tokens = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+    added = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    tokens |= added
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)], added
+
+
+class Decoder:
+    """Turns token ids back into text; needs the tokens' bytes alone."""
+
+    def __init__(self, path: str):
+        self.token_bytes, _ = _read_tokens(path)
+
+    def decode(self, ids: bytes) -> str:
+        """The text of token ids, special tokens included."""
+        tokens = self.token_bytes
+        return b"".join([tokens[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", errors="replace")
+
+
 class ForcedBoundaryEncoder:
-    """Encodes and decodes with one byte-level BPE file of the tokenizers library."""
+    """Encodes with one byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        letters = _byte_letters()
-        tokens = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
-        tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-        self.token_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.token_bytes, added = _read_tokens(path)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t["content"].encode() for t in spec["added_tokens"]]
-        added = {t["id"] for t in spec["added_tokens"]}
-        ranks = {t: i for i, t in tokens.items() if i not in added}
+        self.special = list(added.values())
+        ranks = {t: i for i, t in enumerate(self.token_bytes) if t and i not in added}
         self.words = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.memo: dict[bytes, bytes] = {}
 
@@ -109,11 +126,6 @@ class ForcedBoundaryEncoder:
             memo.update(fresh)
         return b"".join(ids)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids, special tokens included."""
-        tokens = self.token_bytes
-        return b"".join([tokens[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", errors="replace")
-
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, name])
@@ -145,9 +157,9 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
     schema = coded.withColumn(text, F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ForcedBoundaryEncoder(tokenizer)
+        decoder = Decoder(tokenizer)
         for batch in batches:
-            texts = [encoder.decode(x.as_py() or b"") for x in batch.column(ids)]
+            texts = [decoder.decode(x.as_py() or b"") for x in batch.column(ids)]
             yield _with_column(batch, text, pa.array(texts, pa.string()))
 
     return coded.mapInArrow(run, schema)
