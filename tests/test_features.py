@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import PipelineModel
 
 from textwatch.operators import features as feat
@@ -72,11 +73,22 @@ def test_approximate_vocabulary_bounds(spark, medium_dir):
     n = sum(exact.values())
     ranked = sorted(exact.values(), reverse=True)
     kth = ranked[min(20_000, len(ranked)) - 1]
-    approx = {r["term"]: r["est"] for r in feat.approx_vocabulary(terms, "review_id", 20_000, counters=5_000).collect()}
-    assert len(approx) <= 20_000
+    approx = {r["term"]: r["est"] for r in feat.approx_vocabulary(terms, 20_000).collect()}
+    assert 0 < len(approx) <= 20_000
     for t, est in approx.items():
-        assert abs(est - exact[t]) <= 0.0001 * n + 1e-9 or abs(est - exact[t]) <= n / 5_001
+        assert abs(est - exact[t]) <= 0.0001 * n
         assert exact[t] >= kth - 0.0002 * n
     for t, c in exact.items():
         if c > kth + 0.0002 * n:
             assert t in approx
+
+
+def test_approximate_vocabulary_of_more_terms_than_it_tracks(spark):
+    # 40 terms with 500 occurrences each among 20,000 that occur once, over 9 partitions.
+    common = spark.range(20_000).select(F.concat(F.lit("common"), F.col("id") % 40).alias("t"))
+    rare = spark.range(20_000).select(F.concat(F.lit("rare"), "id").alias("t"))
+    terms = common.union(rare).repartition(9).select(F.array("t").alias("terms"))
+    found = feat.approx_vocabulary(terms, 40, tracked=3_000).orderBy("term_index").collect()
+    assert [r["term"] for r in found] == sorted(f"common{k}" for k in range(40))
+    assert all(0 <= r["est"] - 500 <= 40_000 * 3.5 * 0.75 / 3_000 for r in found)
+    assert feat.approx_vocabulary(terms.limit(0), 40).count() == 0

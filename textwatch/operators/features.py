@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from textwatch.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from textwatch.functions.text import ngrams, ngrams_sql, remove_stop_words, stop_filter_sql, tokenize, tokens_sql
 
+# Sketches that the first merging step of the approximate vocabulary leaves.
+MERGED_SKETCHES = 256
+
 
 @dataclass(frozen=True)
 class TermSpec:
@@ -184,47 +187,22 @@ def vector_stages(vocabulary: list[str], idf: list[float], terms_col: str = "_te
     return [counts, scale, norm]
 
 
-def approx_vocabulary(
-    terms_df: DataFrame,
-    key_col: str,
-    max_features: int = 20_000,
-    counters: int = 20_000,
-    shards: int | None = None,
-) -> DataFrame:
-    """Approximate top-``max_features`` terms from bounded frequent-item summaries.
-
-    Rows are hashed by key into ``shards`` (default: one per input partition); each shard
-    keeps a Misra-Gries summary of ``counters`` counters (its counts less the
-    ``counters + 1``-th largest count, positives only), the summaries are added per term
-    and pruned the same way once more. Every
-    estimate undercounts the true occurrences by at most ``N / (counters + 1)`` for N total
-    occurrences, and only ``shards * counters`` rows reach the merge. Returns ``term,
-    term_index, est`` for the largest estimates (ties by term), indexed alphabetically.
+def approx_vocabulary(terms_df: DataFrame, max_features: int = 20_000, tracked: int = 98_304, terms_col: str = "terms") -> DataFrame:
+    """Approximate top-``max_features`` terms from frequent-item sketches of bounded size.
+
+    Every task sketches its own rows, tracking at most ``tracked`` terms; the sketches are
+    merged in two steps, so no task reads those of all others. An estimate is never too low,
+    and too high by at most ``3.5 * 0.75 / tracked`` of all occurrences (0.003 % by default).
+    Terms rarer than twice that may be left out. Returns ``term, term_index, est`` for the
+    largest estimates, indexed alphabetically.
     """
-    # One summary per input partition by default, so the summaries spread with the data.
-    shards = shards or max(1, terms_df.rdd.getNumPartitions())
-    occ = explode_terms(terms_df.withColumn("_shard", F.pmod(F.xxhash64(key_col), F.lit(shards))), "terms", "_shard")
-    per_shard = occ.groupBy("_shard", "term").agg(F.count(F.lit(1)).alias("_c"))
-    rank = Window.partitionBy("_shard").orderBy(F.desc("_c"), F.asc("term"))
-    cut = F.max(F.when(F.col("_rk") == counters + 1, F.col("_c"))).over(Window.partitionBy("_shard"))
-    summaries = (
-        per_shard.withColumn("_rk", F.row_number().over(rank))
-        .withColumn("_cut", F.coalesce(cut, F.lit(0)))
-        .where(F.col("_rk") <= counters)
-        .select("term", (F.col("_c") - F.col("_cut")).alias("_c"))
-        .where(F.col("_c") > 0)
-    )
-    merged = summaries.groupBy("term").agg(F.sum("_c").alias("_c"))
-    kth = merged.orderBy(F.desc("_c"), F.asc("term")).offset(counters).limit(1).collect()
-    floor = kth[0]["_c"] if kth else 0
-    top = (
-        merged.select("term", (F.col("_c") - F.lit(floor)).alias("est"))
-        .where(F.col("est") > 0)
-        .orderBy(F.desc("est"), F.asc("term"))
-        .limit(max_features)
-    )
+    occurrences = explode_terms(terms_df, terms_col).withColumn("_part", F.spark_partition_id() % MERGED_SKETCHES)
+    sketches = occurrences.groupBy("_part").agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("_sketch"))
+    # Grouped, since without rows there is nothing to merge.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {max_features})")).alias("_top"))
     return top.select(
-        "term",
-        (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_index"),
-        F.col("est").cast("long").alias("est"),
+        F.col("_top.item").alias("term"),
+        (F.row_number().over(Window.orderBy("_top.item")) - 1).cast("int").alias("term_index"),
+        F.col("_top.count").cast("long").alias("est"),
     )

@@ -54,11 +54,11 @@ class TextModel:
         return list(self.pipeline.stages[2].getScalingVec().toArray())
 
     def save(self, path: str) -> None:
-        """Write pipeline and metadata under ``path``, replacing an earlier model."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        """Write pipeline and metadata under ``path``, which must not hold a model yet."""
+        self.pipeline.write().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
         meta = json.dumps({"classes": self.classes, "params": self.params})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
     def load(path: str, spark: SparkSession | None = None) -> "TextModel":

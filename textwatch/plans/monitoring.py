@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textwatch.functions.dates import utc_day
 from textwatch.functions.ks import asymptotic_p
 from textwatch.functions.text import hotel_key
 from textwatch.operators import drift
@@ -237,7 +238,7 @@ def daily_drift(rows: DataFrame, day_col: str, first: dt.date, last: dt.date, nu
 def request_features(df: DataFrame) -> DataFrame:
     """The monitored request features, plus the UTC arrival day."""
     return df.select(
-        F.to_date("received_at").alias("day"),
+        utc_day("received_at").alias("day"),
         F.length("text").alias("text_length"),
         "rating",
         "nightly_rate",
@@ -257,7 +258,7 @@ def drift_check_daily(spark: SparkSession, data_dir: str, first=BASELINE_FIRST_D
 
 def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival month: categorical PSI of the channel mix against July 2026."""
-    req = _requests(spark, data_dir).select(F.trunc(F.to_date("received_at"), "month").alias("month"), "channel")
+    req = _requests(spark, data_dir).select(F.trunc(utc_day("received_at"), "month").alias("month"), "channel")
     baseline = req.where(F.col("month") == F.lit(dt.date(2026, 7, 1))).select(F.col("channel").alias("value"))
     psi = drift.psi_categorical(baseline, req.select("month", F.col("channel").alias("value")), groups=["month"])
     n = req.groupBy("month").agg(F.count(F.lit(1)).alias("n"))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textwatch.functions.dates import utc_day, utc_week
 from textwatch.functions.sql import WHITESPACE_SQL, sql_list, sql_string
 from textwatch.functions.stopwords import SPARK_ENGLISH_STOP_WORDS
 from textwatch.functions.text import TOKEN_PATTERN, is_blank
@@ -27,7 +28,7 @@ from textwatch.operators.prepare import corpus_counts as count_corpus
 from textwatch.operators.prepare import LABEL_VOCABULARIES, drop_incomplete, encode_labels, labeled_corpus, select_labeled
 from textwatch.operators.split import MAX_CLASSES, assign_split, split_size_rows
 from textwatch.session import fresh_dir, work_dir
-from textwatch.sources.tables import read_table, spread
+from textwatch.sources.tables import read_table, spread, table_stamp
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -84,9 +85,10 @@ def review_split(spark: SparkSession, data_dir: str, params: TrainParams = Train
     """The corpus with a ``split`` column; unstratified when the corpus has one class.
 
     The split is deterministic, so it is materialised once per process (a reliable
-    checkpoint in the session's checkpoint folder) and shared by the jobs that use it.
+    checkpoint in the session's checkpoint folder) and shared by the jobs that use it, until
+    the reviews table changes.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), params.test_size, params.seed)
+    key = (spark.sparkContext.applicationId, table_stamp(spark, data_dir, "reviews"), params.test_size, params.seed)
     if key not in _SPLITS:
         work_dir(spark)
         corpus, counts = _corpus_and_counts(spark, data_dir)
@@ -202,8 +204,11 @@ _MODELS: dict[tuple, tuple[str, TextModel]] = {}
 
 
 def review_model(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams(), model_dir: str | None = None) -> tuple[str, TextModel]:
-    """Train (once per process) and save the review model; returns its folder and model."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), params)
+    """Train and save the review model, once for each state of the table and parameters.
+
+    Returns its folder and the model.
+    """
+    key = (spark.sparkContext.applicationId, table_stamp(spark, data_dir, "reviews"), params)
     if key in _MODELS and model_dir is None:
         return _MODELS[key]
     train = train_rows(spark, data_dir, params)
@@ -277,7 +282,7 @@ def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: scored requests, those called deceptive, and their share."""
-    s = scored_requests(spark, data_dir).withColumn("day", F.to_date("received_at"))
+    s = scored_requests(spark, data_dir).withColumn("day", utc_day("received_at"))
     return (
         s.groupBy("day")
         .agg(F.count(F.lit(1)).alias("n_scored"), F.count(F.when(F.col("_p1") > 0.5, F.lit(1))).alias("n_deceptive"))
@@ -357,7 +362,7 @@ def language_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 20,000-term vocabulary of the training reviews from bounded summaries."""
-    return feat.approx_vocabulary(train_terms(spark, data_dir), "review_id", 20_000)
+    return feat.approx_vocabulary(train_terms(spark, data_dir), 20_000)
 
 
 def _request_terms(spark: SparkSession, data_dir: str, spec: feat.TermSpec = feat.TermSpec()) -> DataFrame:
@@ -368,7 +373,7 @@ def _request_terms(spark: SparkSession, data_dir: str, spec: feat.TermSpec = fea
 def oov_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day, the share of request term occurrences outside the trained vocabulary."""
     vocab = feat.build_vocabulary(train_terms(spark, data_dir), 20_000).select("term", F.lit(True).alias("_known"))
-    terms = _request_terms(spark, data_dir).withColumn("day", F.to_date("received_at"))
+    terms = _request_terms(spark, data_dir).withColumn("day", utc_day("received_at"))
     rows = terms.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
     occ = (
         feat.explode_terms(terms, "terms", "day")
@@ -398,7 +403,7 @@ def term_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     requests = spread(read_table(spark, data_dir, "requests").where(~is_blank("text")))
     weekly = feat.filtered_tokens(requests, "text", "terms").select(
-        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.explode_outer("terms").alias("value")
+        utc_week("received_at").alias("week_start"), F.explode_outer("terms").alias("value")
     )
     psi = drift.psi_categorical(expected, weekly, groups=["week_start"])
     return psi.select("week_start", F.col("n_actual").alias("n_words"), "psi").orderBy("week_start")
@@ -420,7 +425,7 @@ def score_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = holdout_predictions(spark, data_dir, model).select(F.col("p").alias("value")).checkpoint(eager=True)
     weekly = (
         scored_requests(spark, data_dir)
-        .select(F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), F.col("_p1").alias("value"))
+        .select(utc_week("received_at").alias("week_start"), F.col("_p1").alias("value"))
         .checkpoint(eager=True)
     )
     psi = drift.psi_numeric(holdout, weekly, list(PROBABILITY_EDGES), groups=["week_start"])

@@ -18,7 +18,8 @@ from textwatch.operators.prepare import drop_incomplete, encode_labels, label_ma
 from textwatch.operators.split import assign_split
 from textwatch.plans.reviews import SEED, TEST_SIZE, TrainParams
 from textwatch.session import fresh_dir
-from textwatch.sources.tables import read_table
+from textwatch.sources import versioned
+from textwatch.sources.tables import read_table, table_stamp
 
 # Per Spark application: stored split folders and stage-two models.
 _SPLITS: dict[tuple, str] = {}
@@ -26,13 +27,13 @@ _STAGED_MODELS: dict[tuple, tuple[str, TextModel, dict | None]] = {}
 
 
 def write_splits(df: DataFrame, out_dir: str) -> None:
-    """Store a split table as one folder partitioned by ``split``, replacing earlier output."""
-    df.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    """Store a split table, partitioned by ``split``, as the newest version under ``out_dir``."""
+    versioned.write_next(df, out_dir, "split")
 
 
 def read_split(spark: SparkSession, split_dir: str, name: str) -> DataFrame:
     """One stored split (partition pruning reads only its folder)."""
-    return spark.read.parquet(split_dir).where(F.col("split") == name).select("review_id", "text", "label")
+    return versioned.latest(spark, split_dir).where(F.col("split") == name).select("review_id", "text", "label")
 
 
 def prepare_stored_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
@@ -43,12 +44,12 @@ def prepare_stored_splits(spark: SparkSession, data_dir: str, out_dir: str | Non
     split = assign_split(clean, "review_id", "label", test_size, seed)
     out = out_dir or fresh_dir(spark, "splits")
     write_splits(split, out)
-    _SPLITS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = out
-    return spark.read.parquet(out).select("review_id", "text", "label", "split")
+    _SPLITS[(spark.sparkContext.applicationId, table_stamp(spark, data_dir, "reviews"))] = out
+    return versioned.latest(spark, out).select("review_id", "text", "label", "split")
 
 
 def _split_dir(spark: SparkSession, data_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, table_stamp(spark, data_dir, "reviews"))
     if key not in _SPLITS:
         prepare_stored_splits(spark, data_dir)
     return _SPLITS[key]
@@ -56,10 +57,11 @@ def _split_dir(spark: SparkSession, data_dir: str) -> str:
 
 def staged_model(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()) -> tuple[str, TextModel, dict | None]:
     """Stage two: fit on the stored train split and save the model, once for each split and parameters."""
-    key = (spark.sparkContext.applicationId, _split_dir(spark, data_dir), repr(params))
+    split_dir = _split_dir(spark, data_dir)
+    key = (spark.sparkContext.applicationId, split_dir, versioned.versions(spark, split_dir)[-1], repr(params))
     if key in _STAGED_MODELS:
         return _STAGED_MODELS[key]
-    train = read_split(spark, _split_dir(spark, data_dir), "train")
+    train = read_split(spark, split_dir, "train")
     mapping = label_mapping(train, "label")
     train = encode_labels(train, "label", mapping)
     model = fit_text_classifier(train, params.spec, params.max_iter)

@@ -7,6 +7,7 @@ lazy, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +24,15 @@ def table_schema(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(table_path(data_dir, name)).schema
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Path, number of rows and latest file time of a table: changes when its data do.
+
+    Read from the files' metadata, without any column.
+    """
+    found = read_table(spark, data_dir, name).agg(F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first()
+    return (table_path(data_dir, name), *found)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work (tokenising, scoring, parsing) every core.
 

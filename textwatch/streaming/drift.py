@@ -1,12 +1,11 @@
 """The daily drift check as a stream.
 
-The baseline (edges, shares, distinct values) is frozen beforehand from a batch table.
-The stream keeps counts per (day, feature, value) as state under a watermark on
-``received_at``; append mode emits a day's counts once, when the watermark passes the
-day's end. ``foreachBatch`` then compares the closed days with the baseline using the
-batch drift operators on those counts and writes the batch's rows under its batch id,
-so a rerun batch replaces its own output (exactly-once). State is per open day, so it
-is bounded by the lateness allowed.
+The baseline is counted beforehand from a batch table and stored. The stream keeps counts per
+(day, feature, value) as state under a watermark on ``received_at``; append mode emits a day's
+counts once, when the watermark passes the day's end. ``foreachBatch`` then compares the closed
+days with the baseline using the batch drift operators on those counts and writes the batch's
+rows under its batch id, so a rerun batch replaces its own output (exactly-once). State is per
+open day, so it is bounded by the lateness allowed.
 """
 
 from __future__ import annotations
@@ -14,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textwatch.plans.monitoring import NUMERIC_FEATURES, daily_drift_long, long_features, request_features
-from textwatch.sources.streams import run_available
+from textwatch.functions.dates import utc_day
+from textwatch.plans.monitoring import (
+    BASELINE_FIRST_DAY, BASELINE_LAST_DAY, NUMERIC_FEATURES, counted, daily_drift_long, long_features, request_features,
+)
+from textwatch.session import fresh_dir
+from textwatch.sources import versioned
+from textwatch.sources.streams import read_table_stream, run_available
+from textwatch.sources.tables import read_table
 
 CATEGORICAL_FEATURES = ("channel",)
 
@@ -38,18 +43,23 @@ def day_counts(requests: DataFrame, lateness: str = "0 seconds") -> DataFrame:
 
 
 def drift_stream(spark: SparkSession, requests: DataFrame, baseline: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "0 seconds") -> None:
-    """Run the daily drift check on a request stream against a frozen baseline table."""
-    base = request_features(baseline).persist()
-    numeric_base = long_features(base, NUMERIC_FEATURES, "double").withColumn("n", F.lit(1))
-    cat_base = long_features(base, CATEGORICAL_FEATURES, "string").withColumn("n", F.lit(1))
+    """Run the daily drift check on a request stream against a frozen baseline table.
+
+    Rows that arrive in a later micro-batch than rows newer by more than ``lateness`` may miss
+    their day; rows of one micro-batch may come in any order.
+    """
+    base = request_features(baseline)
+    numeric_base = counted(long_features(base, NUMERIC_FEATURES, "double"))
+    cat_base = counted(long_features(base, CATEGORICAL_FEATURES, "string"))
 
     def close_days(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(F.to_date("w.start").alias("day"), "feature", "num", "cat", "n")
+        counts = batch.select(utc_day("w.start").alias("day"), "feature", "num", "cat", "n").persist()
         numeric = counts.where(F.col("feature").isin(*NUMERIC_FEATURES)).select("day", "feature", F.col("num").alias("value"), "n")
         cat = counts.where(F.col("feature").isin(*CATEGORICAL_FEATURES)).select("day", "feature", F.col("cat").alias("value"), "n")
-        daily_drift_long(numeric_base, numeric, cat_base, cat, "day", weight="n").write.mode("overwrite").parquet(
-            f"{out_dir}/batch={batch_id}"
-        )
+        try:
+            versioned.write_version(daily_drift_long(numeric_base, numeric, cat_base, cat, "day", weight="n"), out_dir, batch_id)
+        finally:
+            counts.unpersist()
 
     query = (
         day_counts(requests, lateness)
@@ -63,4 +73,29 @@ def drift_stream(spark: SparkSession, requests: DataFrame, baseline: DataFrame,
 
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch")
+    return versioned.slices(spark, out_dir)
+
+
+def end_marker(requests: DataFrame) -> DataFrame:
+    """One row two days after the last request, all else null.
+
+    A watermark closes a day only when something later arrives. After this row every day of the
+    table is closed; its own day stays open, so it is never reported.
+    """
+    last = requests.agg((F.max("received_at") + F.expr("INTERVAL 2 DAYS")).alias("received_at"))
+    others = {f.name: F.lit(None).cast(f.dataType) for f in requests.schema if f.name != "received_at"}
+    return last.withColumns(others).select(*requests.columns)
+
+
+def drift_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily drift check over the requests table, read as a stream to its end.
+
+    All files are one micro-batch, so no row is late whatever order they come in.
+    """
+    requests = read_table(spark, data_dir, "requests")
+    run = fresh_dir(spark, "drift_stream")
+    end_marker(requests).write.parquet(f"{run}/end")
+    stream = read_table_stream(spark, data_dir, "requests").unionByName(spark.readStream.schema(requests.schema).parquet(f"{run}/end"))
+    baseline = requests.where(utc_day("received_at").between(F.lit(BASELINE_FIRST_DAY), F.lit(BASELINE_LAST_DAY)))
+    drift_stream(spark, stream, baseline, f"{run}/out", f"{run}/checkpoint")
+    return read_results(spark, f"{run}/out")

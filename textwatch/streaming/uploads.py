@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textwatch.operators import uploads as up
+from textwatch.sources import versioned
 from textwatch.sources.streams import read_table_stream, run_available
 
 
@@ -21,8 +22,8 @@ def ingest_stream(spark: SparkSession, uploads: DataFrame, out_dir: str, checkpo
         parsed = up.parse_uploads(batch).persist()
         try:
             corpus, quarantine = up.upload_corpus(parsed)
-            corpus.write.mode("overwrite").parquet(f"{out_dir}/corpus/batch={batch_id}")
-            quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+            versioned.write_version(corpus, f"{out_dir}/corpus", batch_id)
+            versioned.write_version(quarantine, f"{out_dir}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
@@ -42,4 +43,4 @@ def ingest_upload_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     run = fresh_dir(spark, "upload_stream")
     out, cp = out_dir or f"{run}/out", checkpoint_dir or f"{run}/checkpoint"
     ingest_stream(spark, read_table_stream(spark, data_dir, "uploads"), out, cp)
-    return spark.read.parquet(f"{out}/corpus").select("upload_id", "record_no", "text", "label", "text_column", "label_column")
+    return versioned.slices(spark, f"{out}/corpus").select("upload_id", "record_no", "text", "label", "text_column", "label_column")
