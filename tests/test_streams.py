@@ -93,3 +93,9 @@ def test_upload_stream_restart_adds_nothing(spark, small_dir):
     assert _sorted(spark.read.parquet(os.path.join(out, "corpus")).drop("batch")) == first
     keys = [(r[0], r[1]) for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_drift_check_of_a_whole_table_reports_every_day(spark, small_dir):
+    cols = ["day", "feature", "n_baseline", "n_day", "n_out_of_range", "ks_method"]
+    streamed = drift_stream.drift_check_stream(spark, small_dir).select(*cols)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, monitoring.drift_check_daily(spark, small_dir).select(*cols).collect()))
