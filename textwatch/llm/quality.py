@@ -4,7 +4,8 @@ A tokeniser's vocabulary mirrors ordinary writing. Text that it cuts into unusua
 long tokens, into raw bytes or into few distinct tokens is seldom prose. Each document gets
 its characters per token, its share of byte-fallback tokens and the entropy of its tokens.
 These are held against the bands of its language, which come from all documents of that
-language and of similar length.
+language and of similar length. Languages differ in all three, so no document is held against
+the bands of another language.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ MAX_REPEATED = 0.5
 BAND_WIDTH = 4.5
 #: The least standard deviations assumed: characters per token, entropy in bits, byte share.
 LEAST_SPREAD = {"chars_per_token": 0.03, "token_entropy": 0.04, "byte_share": 0.01}
-#: Bands need so many different documents; smaller classes use the bands of all languages.
+#: Bands need so many different documents.
 MIN_BAND_DOCS = 30
+#: Smaller classes take in so many length classes on either side: half to twice the length.
+NEAR_CLASSES = 2
 #: Bands that are joined without moving the documents; 100,000 take about 10 MB.
 SENT_BANDS = 100_000
 
@@ -108,41 +111,44 @@ def fertility_bands(measured: DataFrame, language: str = "lang") -> DataFrame:
     """Lower and upper bounds of each measure by language and length, from all documents.
 
     Documents that agree in all figures are copies and count once, so that a text which was
-    copied often doesn't set the band. Rows with a null language are the bands of all
-    languages together, for classes with too few documents of their own.
+    copied often doesn't set the band. A class with too few documents gets the bands of the same
+    language over neighbouring lengths; if these are too few as well, it has none.
     """
     long_enough = measured.where(F.col("n_words") >= MIN_WORDS)
     single = long_enough.select(F.coalesce(language, F.lit("")).alias("language"), _length_class().alias("length"), "n_tokens", *MEASURES).distinct()
+    own = F.struct(F.lit(False).alias("near"), F.col("length"))
+    near = [F.struct(F.lit(True).alias("near"), (F.col("length") + k).alias("length")) for k in range(-NEAR_CLASSES, NEAR_CLASSES + 1)]
+    counted = single.select("language", F.explode(F.array(own, *near)).alias("class"), *MEASURES)
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(2000)).alias(m) for m in MEASURES]
-    bands = single.cube("language", "length").agg(F.count("*").alias("n"), *quartiles).where("length is not null")
+    bands = counted.groupBy("language", "class.length", "class.near").agg(F.count("*").alias("n"), *quartiles)
     columns = []
     for m in MEASURES:
         spread = F.greatest((F.col(m)[2] - F.col(m)[0]) / 1.349, F.lit(LEAST_SPREAD[m]))
         columns += [(F.col(m)[1] - BAND_WIDTH * spread).alias(f"{m}_low"), (F.col(m)[1] + BAND_WIDTH * spread).alias(f"{m}_high")]
-    return bands.where((F.col("n") >= MIN_BAND_DOCS) | F.col("language").isNull()).select("language", "length", *columns)
+    enough = bands.where(F.col("n") >= MIN_BAND_DOCS)
+    return enough.groupBy("language", "length").agg(F.min_by(F.struct(*columns), "near").alias("band")).select("language", "length", "band.*")
 
 
 def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
     """Add base_failed and kept: the plain rules, then the fertility bands.
 
-    ``measured`` is read twice, so it should be a stored table. No row is lost or repeated.
+    Documents without a band pass the second test. ``measured`` is read twice, so it should be a
+    stored table. No row is lost or repeated.
     """
     bounds = [f"{m}_{side}" for m in MEASURES for side in ("low", "high")]
     bands = stored(fertility_bands(measured, language), "quality")
     # One row for each language and length; sent to every executor unless there are very many.
     sent = F.broadcast if bands.count() <= SENT_BANDS else lambda rows: rows
-    own = bands.where("language is not null").select(F.col("language").alias("_language"), F.col("length").alias("_length"), F.struct(*bounds).alias("_own"))
-    joint = bands.where("language is null").select(F.col("length").alias("_length"), F.struct(*bounds).alias("_all"))
-    rows = measured.drop("base_failed", "kept", "_language", "_length", "_own", "_all")
+    band = bands.select(F.col("language").alias("_language"), F.col("length").alias("_length"), F.struct(*bounds).alias("_band"))
+    rows = measured.drop("base_failed", "kept", "_language", "_length", "_band")
     rows = rows.withColumns({"_language": F.coalesce(F.col(language), F.lit("")), "_length": _length_class()})
-    rows = rows.join(sent(own), ["_language", "_length"], "left").join(sent(joint), "_length", "left")
-    band = F.coalesce("_own", "_all")
+    rows = rows.join(sent(band), ["_language", "_length"], "left")
     inside = F.lit(True)
     for m in MEASURES:
-        inside = inside & F.col(m).between(band[f"{m}_low"], band[f"{m}_high"])
+        inside = inside & F.col(m).between(F.col("_band")[f"{m}_low"], F.col("_band")[f"{m}_high"])
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-    return rows.drop("_language", "_length", "_own", "_all")
+    return rows.drop("_language", "_length", "_band")
 
 
 def quality_report(docs: DataFrame, tokenizer: str) -> DataFrame:
