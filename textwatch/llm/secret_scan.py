@@ -2,7 +2,7 @@
 
 A tokeniser writes ordinary words with few tokens, but needs many for random characters. Long
 strings with few characters per token are therefore reported as ``random``, unless they are
-known digests or identifiers (hexadecimal hashes, UUIDs, numbers) or lie in a pattern's match.
+known digests or identifiers (hexadecimal hashes, UUIDs, numbers, dates) or lie in a pattern's match.
 """
 
 from __future__ import annotations
@@ -28,11 +28,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 ACCESS_LENGTH = 18
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 
-LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
+LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+")
 #: Strings with fewer characters per token count as random; words have 2 and more.
 MIN_CHARS_PER_TOKEN = 1.7
+#: Below 20 characters, numbers may have any signs (date ranges), and times and MAC addresses count too.
 IDENTIFIER = re.compile(
-    r"[0-9_-]+|(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
+    r"[0-9_-]+|[0-9+/_=-]{12,19}|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9-]{2,8}Z?|[0-9a-fA-F]{2}(?:-[0-9a-fA-F]{2}){5}|(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 )
 
