@@ -52,6 +52,15 @@ def test_personal_data_patterns_and_repeats(spark, odd_docs):
     assert all(not r["patterns"] and not r["added"] for r in pii.find_personal_data(odd_docs, field).collect())
 
 
+def test_numbers_in_short_groups_are_linked():
+    # Made-up numbers.
+    text = "Call +44 20 7946 0958 today. In 2024 it was 020 7946 0958, in 2024 also 020 1234 0111"
+    tokens = pii.marked_tokens([text])
+    said = lambda node: text[tokens.start[node] : tokens.end[node]]
+    assert {(said(a), said(b)) for a, b in tokens.skip} == {("20", "020"), ("7946", "7946"), ("0958", "0958,")}
+    assert len(tokens.skip) == 3
+
+
 def test_blocks_and_labels_of_pages(spark):
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><nav><ul><li>Home<li>News</ul></nav>
     <article><h1>Big&nbsp;story</h1><p>First <b>part</b>

@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ ROUNDS = 8
 REPORTED_FROM = 0.9
 #: Tokens this close follow one another.
 GAP = 2
+#: So many equal digits in a row count as a repeat, over several tokens too; numbers have up to 19.
+SAME_DIGITS = 7
+MOST_DIGITS = 19
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -95,12 +99,20 @@ def _features(token: str, before: str) -> list[str]:
 
 
 def marked_tokens(texts: list[str]) -> Tokens:
-    """Every token with a digit or an at sign; repeated ones are linked to their last occurrence."""
-    rows, features, chain, skip, barred = [], [], [], [], []
+    """Every token with a digit or an at sign; repeated ones are linked to their last occurrence.
+
+    Numbers may be written in short groups, so the digits of neighbouring tokens are also read as
+    one. Where a long row of digits repeats, the tokens that hold the same digits are linked.
+    """
+    rows, features, chain, barred = [], [], [], []
+    skip: dict[tuple[int, int], None] = {}
     for document, text in enumerate(texts):
         if not MARKED.search(text):
             continue
         last: dict[str, int] = {}
+        # The last digits up to a token, and the token that each digit is in.
+        numbers: dict[str, tuple[str, list[int]]] = {}
+        run, owners = "", []
         before, end = "", -10
         for m in TOKEN.finditer(text):
             token = m[0]
@@ -108,20 +120,34 @@ def marked_tokens(texts: list[str]) -> Tokens:
                 node = len(rows)
                 if m.start() - end <= GAP and rows and rows[-1][0] == document:
                     chain.append((node - 1, node))
+                else:
+                    run, owners = "", []
                 digits = _digits(token)
                 key = digits if len(digits) >= 6 else token.strip(".,;:!?\"'()[]").lower()
                 if len(key) >= 5:
                     if key in last:
-                        skip.append((last[key], node))
+                        skip[last[key], node] = None
                     last[key] = node
                 rows.append((document, *m.span()))
                 features.append(_features(token, before))
                 letters = any(map(str.isalpha, token))
+                if letters or "@" in token:
+                    run, owners = "", []
+                else:
+                    run = (run + digits)[-MOST_DIGITS:]
+                    owners = (owners + [node] * min(len(digits), MOST_DIGITS))[-MOST_DIGITS:]
+                if len(run) >= SAME_DIGITS:
+                    ending = run[-SAME_DIGITS:]
+                    if ending in numbers:
+                        same = len(commonprefix([run[::-1], numbers[ending][0][::-1]]))
+                        if numbers[ending][1][-1] < owners[-same]:
+                            skip.update(dict.fromkeys(zip(numbers[ending][1][-same:], owners[-same:])))
+                    numbers[ending] = run, owners
                 barred.append((False, "@" not in token, letters, letters, letters))
                 end = m.end()
             before = token
     document, start, stop = np.array(rows, dtype=np.int64).reshape(-1, 3).T
-    return Tokens(document, start, stop, features, *(np.array(e, dtype=np.int64).reshape(-1, 2) for e in (chain, skip)), np.array(barred, dtype=bool).reshape(-1, len(LABELS)))
+    return Tokens(document, start, stop, features, *(np.array(e, dtype=np.int64).reshape(-1, 2) for e in (chain, list(skip))), np.array(barred, dtype=bool).reshape(-1, len(LABELS)))
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
