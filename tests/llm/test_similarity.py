@@ -45,6 +45,17 @@ def test_join_equals_brute_force(spark, odd_docs):
     assert prefix_length(0.8, 0.995) == 8
 
 
+def test_join_at_a_low_threshold(spark):
+    rng = np.random.default_rng(4)
+    texts = []
+    for _ in range(40):
+        same = words(rng, 84)
+        texts += [" ".join(same + words(rng, 36)) for _ in range(2)]
+    # 80 of 152 shingles agree in each pair.
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert similar_documents(docs, threshold=0.5).where("n_links = 1").count() >= 78
+
+
 def test_leaks_with_and_without_an_edit(spark, odd_docs):
     rng = np.random.default_rng(4)
     items = [words(rng, n) for n in (5, 9, 14, 30, 60, 90)] + [["too", "short"]]

@@ -29,8 +29,8 @@ from textwatch.llm.storage import stored
 
 TREES = 32
 LABEL_VALUES = 10
-#: Estimated similarity below which matched neighbours are not followed; far under any threshold in use.
-SKETCH_FLOOR = 0.6
+#: Matched neighbours are not followed if their estimated similarity is this far below the threshold.
+SKETCH_MARGIN = 0.2
 #: A block of one candidate group has about so many vertices, and so many shingles, at most.
 BLOCK_VERTICES = 1024
 BLOCK_SHINGLES = 3_000_000
@@ -77,7 +77,7 @@ def _fixed(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)
 
 
-def _matched_neighbours(prefix: int):
+def _matched_neighbours(prefix: int, threshold: float):
     """Edges between neighbours of the sorted labels that share ``prefix`` values of one tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def _matched_neighbours(prefix: int):
             match = (label[1:, : 1 + 2 * prefix] == label[:-1, : 1 + 2 * prefix]).all(axis=1)
             at = np.flatnonzero(match)
             differ = np.bitwise_count(sketch[at + 1] ^ sketch[at]).sum(axis=1) / (TREES * LABEL_VALUES)
-            at = at[1 - 2 * differ >= SKETCH_FLOOR]
+            at = at[1 - 2 * differ >= threshold - SKETCH_MARGIN - 1e-6]
             ends = [pa.array([v.tobytes() for v in vertex[k]], pa.binary()) for k in (at, at + 1)]
             yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
@@ -190,7 +190,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: fl
     trees = vertices.select("vertex", "labels", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     label = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(labels, tree * {width} + 1, {width})"))
     sorted_labels = trees.select(label.alias("label"), "vertex", "sketch").repartitionByRange("label", "vertex").sortWithinPartitions("label", "vertex")
-    matched = sorted_labels.mapInArrow(_matched_neighbours(prefix_length(threshold, target_recall)), "a binary, b binary")
+    matched = sorted_labels.mapInArrow(_matched_neighbours(prefix_length(threshold, target_recall), threshold), "a binary, b binary")
     groups = stored(components(matched).toDF("vertex", "component"), "forest")
 
     sizes = groups.join(vertices.select("vertex", "copies", "first_id", "n_shingles"), "vertex")
