@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from textwatch.llm import bpe, decontamination, html_text, jaccard_join, pii, quality, secret_scan, sharding, toxicity, warc
+from textwatch.llm import bpe, clustering, decontamination, html_text, jaccard_join, pii, quality, secret_scan, sharding, toxicity, warc
 from textwatch.session import fresh_dir
 from textwatch.sources.tables import read_table
 
@@ -101,3 +101,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *map(count, pii.KINDS), F.sha2(secret_scan.joined_spans(F.col("patterns")), 256).alias("base_sha256"),
         secret_scan.joined_spans(ranked).alias("spans"), F.size("added").cast("long").alias("n_added"),
     )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with its distance and the inertia of the clusters."""
+    return clustering.cluster_vectors(read_table(spark, sf_dir, "embeddings"))
