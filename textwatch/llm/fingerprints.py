@@ -28,6 +28,8 @@ FILTER_FEATURES = 160
 BITS_A_FEATURE = 5
 #: Texts are gone through in sections of so many bytes, whatever their length.
 SECTION = 1 << 17
+#: So many texts are decoded at once.
+TEXTS = 256
 
 _SCALE = 1 << 20
 _COUNTS = np.arange(WINDOW + 1)
@@ -64,6 +66,10 @@ def _laid_out(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), dtype=np.uint8), starts
 
 
+def _slices(column: pa.Array) -> Iterator[list[str | None]]:
+    return (column.slice(k, TEXTS).to_pylist() for k in range(0, len(column), TEXTS))
+
+
 def _sections(data: np.ndarray, starts: np.ndarray, around: int) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
     """(first, last, offset, classes, valid) for sections of windows, with ``around`` more on both sides.
 
@@ -87,8 +93,9 @@ def class_counts(docs: DataFrame, text: str = "text") -> list[int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CLASSES, dtype=np.int64)
         for batch in batches:
-            for _, _, _, classes, valid in _sections(*_laid_out(batch.column(0).to_pylist()), around=0):
-                counts += np.bincount(classes[valid], minlength=CLASSES)
+            for texts in _slices(batch.column(0)):
+                for _, _, _, classes, valid in _sections(*_laid_out(texts), around=0):
+                    counts += np.bincount(classes[valid], minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(counts)], names=["class", "n"])
 
     rows = docs.select(text).mapInArrow(run, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).collect()
@@ -150,7 +157,7 @@ def with_fingerprint(docs: DataFrame, counts: list[int], text: str = "text", nam
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array(fingerprints(batch.column(text).to_pylist(), ranks), pa.binary())
+            found = pa.array([f for texts in _slices(batch.column(text)) for f in fingerprints(texts, ranks)], pa.binary())
             kept = [n for n in schema.names if n != name]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), found], names=[*kept, name])
 
