@@ -24,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from textwatch.llm.components import components
+from textwatch.llm.keyed_rows import split_by_keys
 from textwatch.llm.shingles import shingle_set
 from textwatch.llm.storage import stored
 
 TREES = 32
 LABEL_VALUES = 10
+#: Of each value, a label has the last byte; a sketch has one bit of so many values.
+SKETCH_BITS = 128
 #: Matched neighbours are not followed if their estimated similarity is this far below the threshold.
 SKETCH_MARGIN = 0.2
 #: A block of one candidate group has about so many vertices, and so many shingles, at most.
@@ -63,8 +66,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(shingles):
                 values = _minhash(shingles)
                 digests.append(hashlib.md5(shingles.tobytes()).digest())
-                labels.append(values.astype(">u2").tobytes())
-                sketches.append(np.packbits(((values >> np.uint32(16)) ^ values) & np.uint32(1)).tobytes())
+                labels.append(values.astype(np.uint8).tobytes())
+                sketches.append(np.packbits((values[:SKETCH_BITS] >> np.uint32(16)) & np.uint32(1)).tobytes())
             else:
                 for column in (digests, labels, sketches):
                     column.append(None)
@@ -85,16 +88,16 @@ def _matched_neighbours(prefix: int, threshold: float):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            label, vertex, sketch = (_fixed(batch.column(k)) for k in ("label", "vertex", "sketch"))
+            label, sketch = (_fixed(batch.column(k)) for k in ("label", "sketch"))
+            node = batch.column("node").to_numpy()
             if last is not None:
-                label, vertex, sketch = (np.concatenate([x, y]) for x, y in zip(last, (label, vertex, sketch)))
-            last = tuple(x[-1:].copy() for x in (label, vertex, sketch))
-            match = (label[1:, : 1 + 2 * prefix] == label[:-1, : 1 + 2 * prefix]).all(axis=1)
+                label, sketch, node = (np.concatenate([x, y]) for x, y in zip(last, (label, sketch, node)))
+            last = tuple(x[-1:].copy() for x in (label, sketch, node))
+            match = (label[1:, : 1 + prefix] == label[:-1, : 1 + prefix]).all(axis=1)
             at = np.flatnonzero(match)
-            differ = np.bitwise_count(sketch[at + 1] ^ sketch[at]).sum(axis=1) / (TREES * LABEL_VALUES)
+            differ = np.bitwise_count(sketch[at + 1] ^ sketch[at]).sum(axis=1) / SKETCH_BITS
             at = at[1 - 2 * differ >= threshold - SKETCH_MARGIN - 1e-6]
-            ends = [pa.array([v.tobytes() for v in vertex[k]], pa.binary()) for k in (at, at + 1)]
-            yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(node[at + 1])], names=["a", "b"])
 
     return run
 
@@ -186,21 +189,24 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: fl
     )
     vertices = stored(vertices, "forest")
 
-    width = 2 * LABEL_VALUES
-    trees = vertices.select("vertex", "labels", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    label = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(labels, tree * {width} + 1, {width})"))
-    sorted_labels = trees.select(label.alias("label"), "vertex", "sketch").repartitionByRange("label", "vertex").sortWithinPartitions("label", "vertex")
-    matched = sorted_labels.mapInArrow(_matched_neighbours(prefix_length(threshold, target_recall), threshold), "a binary, b binary")
-    groups = stored(components(matched).toDF("vertex", "component"), "forest")
+    # In the trees, a vertex goes by a short hash. Two that share one only become candidates.
+    node = F.xxhash64("vertex").alias("node")
+    trees = vertices.select(node, "labels", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    label = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(labels, tree * {LABEL_VALUES} + 1, {LABEL_VALUES})"))
+    sorted_labels = trees.select(label.alias("label"), "node", "sketch").repartitionByRange("label", "node").sortWithinPartitions("label", "node")
+    matched = sorted_labels.mapInArrow(_matched_neighbours(prefix_length(threshold, target_recall), threshold), "a long, b long")
+    groups = stored(components(matched).toDF("node", "component"), "forest")
 
-    sizes = groups.join(vertices.select("vertex", "copies", "first_id", "n_shingles"), "vertex")
+    sizes = stored(vertices.select(node, "vertex", "copies", "first_id", "n_shingles").join(groups, "node").drop("node"), "forest")
     blocks = sizes.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_VERTICES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     members = sizes.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("vertex"), "blocks").cast("int"))
     members = members.select(F.col("first_id").alias("doc_id"), "component", "vertex", "copies", "blocks", "block")
-    with_sets = texts.join(members, "doc_id").mapInArrow(
-        _add_shingles, "doc_id long, component binary, vertex binary, copies long, blocks int, block int, shingles binary"
+    # Most texts have no candidate and aren't shuffled.
+    candidates, _ = split_by_keys(texts, sizes.select(F.col("first_id").alias("doc_id")), "doc_id")
+    with_sets = candidates.join(members, "doc_id").mapInArrow(
+        _add_shingles, "doc_id long, component long, vertex binary, copies long, blocks int, block int, shingles binary"
     )
     with_sets = with_sets.select(
         "component", "block", "vertex", "copies", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
