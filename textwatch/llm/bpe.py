@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 #: Fragments remembered by one worker; the memo starts anew beyond that.
-MEMO_FRAGMENTS = 600_000
+MEMO_FRAGMENTS = 200_000
 
 #: How byte-level BPE vocabularies split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
