@@ -1,10 +1,12 @@
 """Drift jobs against plain NumPy versions of PSI and the KS statistic."""
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
 
+from textwatch.operators import baseline as frozen
 from textwatch.plans import monitoring
 from textwatch.sources.tables import read_table
 
@@ -71,3 +73,54 @@ def test_events_drift(spark, small_dir):
         assert row["n_day"] + row["n_out_of_range"] == len(values)
         assert row["psi"] == pytest.approx(psi(baseline, values), rel=1e-9)
         assert row["ks_d"] == pytest.approx(ks(baseline, values), rel=1e-9)
+
+
+def first_week(spark, folder):
+    requests = read_table(spark, folder, "requests").toPandas()
+    days = requests["received_at"].dt.date
+    requests["text_length"] = requests["text"].str.len()
+    return requests[(days >= dt.date(2026, 7, 1)) & (days <= dt.date(2026, 7, 7))], requests, days
+
+
+def test_frozen_baseline_equals_numpy(spark, small_dir, tmp_path):
+    week, _, _ = first_week(spark, small_dir)
+    rows = monitoring.freeze_drift_baseline(spark, small_dir, str(tmp_path)).collect()
+    for feature in monitoring.NUMERIC_FEATURES:
+        values, found = finite(week[feature]), [r for r in rows if r["feature"] == feature]
+        low, high = values.min(), values.max()
+        edges = np.append(low + np.arange(10) * ((high - low) / 10), high)
+        assert [r["bin"] for r in found] == list(range(1, 11))
+        assert [r["lower"] for r in found] + [found[-1]["upper"]] == pytest.approx(edges.tolist(), rel=1e-12)
+        assert [r["n"] for r in found] == np.histogram(values, edges)[0].tolist()
+        assert sum(r["share"] for r in found) == pytest.approx(1)
+    channels = week["channel"].value_counts()
+    found = [(r["bin"], r["category"], r["n"], r["share"]) for r in rows if r["feature"] == "channel"]
+    assert found == [(k + 1, c, channels[c], channels[c] / channels.sum()) for k, c in enumerate(sorted(channels.index))]
+    values = frozen.load(spark, str(tmp_path)).where("part = 'values' and feature = 'rating'").collect()
+    assert {r["value"]: r["n"] for r in values} == week["rating"].value_counts().to_dict()
+
+
+def test_daily_check_reads_the_stored_baseline(spark, small_dir, tmp_path):
+    week, requests, days = first_week(spark, small_dir)
+    for r in monitoring.drift_check_daily(spark, small_dir, str(tmp_path)).where("feature = 'nightly_rate'").collect():
+        actual = finite(requests.loc[days == r["day"], "nightly_rate"])
+        assert r["psi"] == pytest.approx(psi(finite(week["nightly_rate"]), actual), rel=1e-9)
+        assert r["ks_d"] == pytest.approx(ks(finite(week["nightly_rate"]), actual), rel=1e-9)
+    # Another baseline takes the place of the first, and the next check compares with it.
+    monitoring.freeze_drift_baseline(spark, small_dir, str(tmp_path), dt.date(2026, 8, 1), dt.date(2026, 8, 7))
+    august = int(((days >= dt.date(2026, 8, 1)) & (days <= dt.date(2026, 8, 7))).sum())
+    again = monitoring.drift_check_daily(spark, small_dir, str(tmp_path)).where("feature = 'channel'").collect()
+    assert {r["n_baseline"] for r in again} == {august} and len(again) == days.nunique()
+
+
+def test_odd_baselines(spark, tmp_path):
+    rows = spark.createDataFrame([("d", 1.5, None), ("d", 1.5, "a"), ("d", math.nan, None)], "day string, x double, c string")
+    counted = frozen.count_features(frozen.feature_rows(rows, ("x",), ("c",), "day"), "day")
+    for baseline, usable in ((counted, True), (counted.limit(0), False)):
+        frozen.store(frozen.freeze(baseline, ("x",), k=2), str(tmp_path))
+        stored = frozen.load(spark, str(tmp_path))
+        bins = [tuple(r)[1:4] + (r["n"], r["share"]) for r in frozen.bins_of(stored).where("feature = 'x'").orderBy("bin").collect()]
+        assert bins == ([(1, 1.0, 1.5, 0, 0.0), (2, 1.5, 2.0, 2, 1.0)] if usable else [(1, 0.0, 0.5, 0, None), (2, 0.5, 1.0, 0, None)])
+        found = {r["feature"]: r for r in frozen.drift_from_baseline(stored, counted, "day").collect()}
+        assert [found[f]["psi"] for f in "xc"] == ([0, 0] if usable else [None, None])
+        assert found["x"]["n_day"] + found["x"]["n_out_of_range"] == 2 and found["c"]["n_day"] == 1

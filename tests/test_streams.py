@@ -65,9 +65,7 @@ def test_drift_stream_equals_batch(spark, small_dir):
             beat = beat.withColumn(f.name, F.lit(None).cast(f.dataType))
     beat.select(*requests.columns).write.parquet(os.path.join(source, "b"))
     stream = spark.readStream.schema(requests.schema).option("recursiveFileLookup", "true").parquet(source)
-    baseline = requests.where(
-        F.to_date("received_at").between(F.lit(monitoring.BASELINE_FIRST_DAY), F.lit(monitoring.BASELINE_LAST_DAY))
-    )
+    baseline = monitoring.stored_baseline(spark, small_dir)
     out = os.path.join(run, "out")
     drift_stream.drift_stream(spark, stream, baseline, out, os.path.join(run, "cp"))
     cols = ["day", "feature", "psi", "n_baseline", "n_day", "n_out_of_range", "ks_d", "ks_p", "ks_method"]

@@ -111,6 +111,32 @@ def build_vocabulary(terms_df: DataFrame, max_features: int = 20_000, terms_col:
     )
 
 
+def group_term_counts(terms_df: DataFrame, by: str, terms_col: str = "terms") -> DataFrame:
+    """``by, term, occurrences, df`` of each group's rows, from one pass over the terms."""
+    occurrences = F.transform(terms_col, lambda t: F.struct(t.alias("term"), F.lit(0).alias("first")))
+    rows = F.transform(F.array_distinct(terms_col), lambda t: F.struct(t.alias("term"), F.lit(1).alias("first")))
+    entries = terms_df.select(by, F.explode_outer(F.concat(occurrences, rows)).alias("_e")).where(F.col("_e").isNotNull())
+    count = lambda first: F.count(F.when(F.col("_e.first") == first, 1))
+    return entries.groupBy(by, F.col("_e.term").alias("term")).agg(count(0).alias("occurrences"), count(1).alias("df"))
+
+
+#: Groups are first ranked in so many parts, so that no task ranks all terms of a group.
+RANK_PARTS = 64
+
+
+def top_terms_by(terms_df: DataFrame, by: str, max_features: int = 20_000, terms_col: str = "terms") -> DataFrame:
+    """``by, term`` for the vocabulary that each group's rows would give by the rule of ``build_vocabulary``.
+
+    Each part of a group keeps its own top terms; only those are ranked together.
+    """
+    counts = explode_terms(terms_df, terms_col, by).groupBy(by, "term").agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.desc("_n"), F.asc("term")]
+    parts = counts.withColumn("_part", F.pmod(F.xxhash64("term"), F.lit(RANK_PARTS)))
+    in_part = parts.withColumn("_rank", F.row_number().over(Window.partitionBy(by, "_part").orderBy(*order))).where(F.col("_rank") <= max_features)
+    ranked = in_part.withColumn("_rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("_rank") <= max_features)
+    return ranked.select(by, "term")
+
+
 def document_frequency(terms_df: DataFrame, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Training rows holding each vocabulary term at least once."""
     return (

@@ -20,12 +20,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textwatch.operators.features import FeatureSpec, TermSpec, add_terms, build_vocabulary, idf_table, terms_stage, vector_stages
+from textwatch.operators.features import FeatureSpec, add_terms, build_vocabulary, idf_table, terms_stage, vector_stages
 
 ROWS_PER_PARTITION = 50_000
 
@@ -118,41 +119,59 @@ def fit_text_classifier(
         # The kept vocabulary is bounded by max_features; reuse it rather than recompute it.
         vocab = terms.sparkSession.createDataFrame([(t,) for t in vocabulary], "term string")
         idf_by_term = {r["term"]: r["idf"] for r in idf_table(terms, vocab, n=n).collect()}
-        idf = [idf_by_term[t] for t in vocabulary]
-
-        featurize = PipelineModel(stages=[terms_stage(spec.terms, "_text"), *vector_stages(vocabulary, idf)])
-        index = F.lit(None).cast("double")
-        for i, cls in enumerate(classes):
-            index = F.when(F.col("label") == F.lit(cls), F.lit(float(i))).otherwise(index)
-        # Every optimiser step is a Spark job; small training sets fit fastest in few
-        # partitions, large ones keep one partition per ROWS_PER_PARTITION rows.
-        parts = max(1, -(-n // ROWS_PER_PARTITION))
-        to_vectors = PipelineModel(stages=vector_stages(vocabulary, idf, terms_col="terms"))
-        features = to_vectors.transform(terms.select("terms", index.alias("_y")))
-        # Spark's optimiser reads its input twice (feature statistics, then its cached
-        # blocks), so the vectors are materialised once here.
-        features = features.select("_features", "_y").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        lr = LogisticRegression(
-            featuresCol="_features",
-            labelCol="_y",
-            predictionCol="_prediction",
-            probabilityCol="_probability",
-            rawPredictionCol="_raw",
-            regParam=1.0 / (c * n),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-            family="binomial" if len(classes) == 2 else "multinomial",
-            # Stacking instances into 4 MB blocks halves the time per optimiser step
-            # against the automatic size on sparse tf-idf rows; the solution is unchanged.
-            maxBlockSizeInMB=4.0,
-        )
-        lr_model = lr.fit(features)
-        features.unpersist()
+        return fit_on_terms(terms, vocabulary, [idf_by_term[t] for t in vocabulary], counts, spec, max_iter, c, tol)
     finally:
         terms.unpersist()
+
+
+def fit_on_terms(
+    terms: DataFrame,
+    vocabulary: list[str],
+    idf: list[float],
+    counts: dict,
+    spec: FeatureSpec = FeatureSpec(),
+    max_iter: int = 1000,
+    c: float = 1.0,
+    tol: float = 1e-10,
+) -> TextModel:
+    """Fit logistic regression on rows of ``terms, label`` with a given vocabulary and idf.
+
+    ``counts`` has the number of rows of each class.
+    """
+    n, classes = sum(counts.values()), sorted(counts)
+    featurize = PipelineModel(stages=[terms_stage(spec.terms, "_text"), *vector_stages(vocabulary, idf)])
+    index = F.lit(None).cast("double")
+    for i, cls in enumerate(classes):
+        index = F.when(F.col("label") == F.lit(cls), F.lit(float(i))).otherwise(index)
+    # Every optimiser step is a Spark job; small training sets fit fastest in few
+    # partitions, large ones keep one partition per ROWS_PER_PARTITION rows.
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    to_vectors = PipelineModel(stages=vector_stages(vocabulary, idf, terms_col="terms"))
+    features = to_vectors.transform(terms.select("terms", index.alias("_y")))
+    # Spark's optimiser reads its input twice (feature statistics, then its cached
+    # blocks), so the vectors are materialised once here.
+    features = features.select("_features", "_y").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    lr = LogisticRegression(
+        featuresCol="_features",
+        labelCol="_y",
+        predictionCol="_prediction",
+        probabilityCol="_probability",
+        rawPredictionCol="_raw",
+        regParam=1.0 / (c * n),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=tol,
+        family="binomial" if len(classes) == 2 else "multinomial",
+        # Stacking instances into 4 MB blocks halves the time per optimiser step
+        # against the automatic size on sparse tf-idf rows; the solution is unchanged.
+        maxBlockSizeInMB=4.0,
+    )
+    try:
+        lr_model = lr.fit(features)
+    finally:
+        features.unpersist()
     params = {
         "ngram_min": spec.terms.ngram_min,
         "ngram_max": spec.terms.ngram_max,
@@ -198,5 +217,21 @@ def score_verdicts(model: TextModel, df: DataFrame, text_col: str = "text") -> D
     )
 
 
-def text_terms_for(model: TextModel) -> TermSpec:
-    return TermSpec(ngram_min=model.params["ngram_min"], ngram_max=model.params["ngram_max"])
+def top_reasons(model: TextModel, df: DataFrame, text_col: str = "text", count: int = 5, out: str = "reasons") -> DataFrame:
+    """Add the ``count`` terms that speak most for the second class of a binary model, greatest first.
+
+    A term's contribution is its tf-idf weight in the text times its weight in the model; only
+    positive ones are listed, and ties go by term. All of it happens on each row's own term
+    vector, so no terms are shuffled.
+    """
+    weigh = ElementwiseProduct(scalingVec=model.lr.coefficients, inputCol="_features", outputCol="_weighed")
+    stages = PipelineModel(stages=[*model.pipeline.stages[:-1], weigh])
+    rows = stages.transform(df.withColumn("_text", F.col(text_col)))
+    vector = F.unwrap_udt("_weighed")
+    # The vocabulary is in order of term, so equal contributions sort by their index.
+    entries = F.zip_with(vector["values"], vector["indices"], lambda v, i: F.struct((-v).alias("less"), i.alias("at")))
+    best = F.slice(F.array_sort(F.filter(entries, lambda e: e["less"] < 0)), 1, count)
+    terms = df.sparkSession.createDataFrame(list(enumerate(model.vocabulary)), "at int, term string")
+    terms = terms.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "term"))), lambda t: t["term"]).alias("terms")).scalar()
+    rows = rows.withColumn("_best", best).withColumn("_vocabulary", terms)
+    return rows.select(*df.columns, F.transform("_best", lambda e: F.get("_vocabulary", e["at"])).alias(out))

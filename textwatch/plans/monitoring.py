@@ -8,6 +8,7 @@ own comparison key. Baselines (edges, shares, counts) are small per-key tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from textwatch.functions.dates import utc_day
 from textwatch.functions.ks import asymptotic_p
 from textwatch.functions.text import hotel_key
-from textwatch.operators import drift
+from textwatch.operators import baseline as frozen, drift
 from textwatch.operators.joins import attach
 from textwatch.session import work_dir
-from textwatch.sources.tables import read_table
+from textwatch.sources.tables import read_table, table_stamp
 
 NUMERIC_FEATURES = ("text_length", "rating", "nightly_rate")
+CATEGORICAL_FEATURES = ("channel",)
+DRIFT_COLUMNS = ("psi", "n_baseline", "n_day", "n_out_of_range", "ks_d", "ks_p", "ks_method")
 RATING_EDGES = (0.5, 1.5, 2.5, 3.5, 4.5, 5.5)
 
 
@@ -186,53 +189,16 @@ def rating_drift_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- over time
 
 
-def long_features(df: DataFrame, features: tuple[str, ...], kind: str, *keep: str) -> DataFrame:
-    """``keep..., feature, value``: one row per input row and feature."""
-    arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast(kind).alias("value")) for f in features])
-    return df.select(*keep, F.inline(arr))
-
-
-def daily_drift_long(
-    numeric_base: DataFrame | None,
-    numeric_days: DataFrame | None,
-    cat_base: DataFrame | None,
-    cat_days: DataFrame | None,
-    day_col: str,
-    weight: str | None = None,
-) -> DataFrame:
-    """Per (day, feature) drift from long-form ``feature, value`` inputs (optionally counted)."""
-    out = None
-    if numeric_base is not None:
-        exp, act = numeric_base, numeric_days
-        psi = drift.psi_numeric(exp, act, 10, keys=["feature"], groups=[day_col], weight=weight)
-        ks = drift.ks_two_sample(exp, act, keys=["feature"], groups=[day_col], weight=weight)
-        out = psi.join(ks, ["feature", day_col]).select(
-            day_col, "feature", "psi", F.col("n_expected").alias("n_baseline"), F.col("n_actual").alias("n_day"),
-            "n_out_of_range", F.col("d").alias("ks_d"), F.col("p").alias("ks_p"), F.col("method").alias("ks_method"),
-        )
-    if cat_base is not None:
-        cat = drift.psi_categorical(cat_base, cat_days, keys=["feature"], groups=[day_col], weight=weight).select(
-            day_col, "feature", "psi", F.col("n_expected").alias("n_baseline"), F.col("n_actual").alias("n_day"),
-            F.lit(0).cast("long").alias("n_out_of_range"), F.lit(None).cast("double").alias("ks_d"),
-            F.lit(None).cast("double").alias("ks_p"), F.lit(None).cast("string").alias("ks_method"),
-        )
-        out = cat if out is None else out.unionByName(cat)
-    return out
-
-
-def daily_drift(rows: DataFrame, day_col: str, first: dt.date, last: dt.date, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
+def daily_drift(rows: DataFrame, day_col: str, first: dt.date, last: dt.date, numeric: tuple[str, ...]) -> DataFrame:
     """Per (day, feature): PSI and KS of each day's values against the days from first to last.
 
-    ``rows`` holds one column per feature. The baseline is a part of the stored daily counts.
+    ``rows`` holds one column per feature. The baseline is frozen from the stored daily counts.
     """
-
-    def sides(features: tuple[str, ...], kind: str) -> tuple[DataFrame | None, DataFrame | None]:
-        if not features:
-            return None, None
-        days = counted(long_features(rows, features, kind, day_col))
-        return days.where(F.col(day_col).between(F.lit(first), F.lit(last))).drop(day_col), days
-
-    return daily_drift_long(*sides(numeric, "double"), *sides(categorical, "string"), day_col, weight="n")
+    work_dir(rows.sparkSession)
+    counts = frozen.count_features(frozen.feature_rows(rows, numeric, (), day_col), day_col).checkpoint(eager=True)
+    in_days = counts.where(F.col(day_col).between(F.lit(first), F.lit(last)))
+    baseline = frozen.freeze(in_days, numeric).checkpoint(eager=True)
+    return frozen.drift_from_baseline(baseline, counts, day_col).select(day_col, "feature", *DRIFT_COLUMNS)
 
 
 def request_features(df: DataFrame) -> DataFrame:
@@ -250,10 +216,40 @@ BASELINE_FIRST_DAY = dt.date(2026, 7, 1)
 BASELINE_LAST_DAY = dt.date(2026, 7, 7)
 
 
-def drift_check_daily(spark: SparkSession, data_dir: str, first=BASELINE_FIRST_DAY, last=BASELINE_LAST_DAY) -> DataFrame:
-    """Per arrival day and feature: PSI and KS against the first week of requests."""
-    rows = request_features(_requests(spark, data_dir))
-    return daily_drift(rows, "day", first, last, NUMERIC_FEATURES, ("channel",)).orderBy("day", "feature")
+def baseline_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the baseline of a requests table is stored; another folder once the table changes."""
+    stamp = hashlib.sha256(repr(table_stamp(spark, data_dir, "requests")).encode()).hexdigest()
+    return f"{work_dir(spark)}/textwatch/drift_baseline/{stamp}"
+
+
+def _freeze(spark: SparkSession, data_dir: str, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    rows = request_features(_requests(spark, data_dir)).where(F.col("day").between(F.lit(first), F.lit(last)))
+    counts = frozen.count_features(frozen.feature_rows(rows, NUMERIC_FEATURES, CATEGORICAL_FEATURES))
+    frozen.store(frozen.freeze(counts, NUMERIC_FEATURES), root)
+    return frozen.load(spark, root)
+
+
+def freeze_drift_baseline(spark: SparkSession, data_dir: str, root: str | None = None, first=BASELINE_FIRST_DAY, last=BASELINE_LAST_DAY) -> DataFrame:
+    """Store edges, shares and value counts of the first week's requests in place of an earlier baseline.
+
+    Returns the bins of every monitored feature.
+    """
+    return frozen.bins_of(_freeze(spark, data_dir, root or baseline_root(spark, data_dir), first, last)).orderBy("feature", "bin")
+
+
+def stored_baseline(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored baseline; the first check of a table freezes it."""
+    root = root or baseline_root(spark, data_dir)
+    found = frozen.load(spark, root)
+    return _freeze(spark, data_dir, root, BASELINE_FIRST_DAY, BASELINE_LAST_DAY) if found is None else found
+
+
+def drift_check_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per arrival day and feature: PSI and KS against the stored baseline."""
+    baseline = stored_baseline(spark, data_dir, root)
+    rows = frozen.feature_rows(request_features(_requests(spark, data_dir)), NUMERIC_FEATURES, CATEGORICAL_FEATURES, "day")
+    counts = frozen.count_features(rows, "day").checkpoint(eager=True)
+    return frozen.drift_from_baseline(baseline, counts, "day").select("day", "feature", *DRIFT_COLUMNS).orderBy("day", "feature")
 
 
 def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +297,7 @@ def events_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: PSI and KS of event values against the first week (2024-01-01 to 07)."""
     ev = _events(spark, data_dir).select(F.to_date("ts").alias("day"), "value")
-    return daily_drift(ev, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 7), ("value",), ()).drop("feature").orderBy("day")
+    return daily_drift(ev, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 7), ("value",)).drop("feature").orderBy("day")
 
 
 # ---------------------------------------------------------------- reference SQL

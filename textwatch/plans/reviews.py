@@ -12,6 +12,7 @@ once; the holdout split is likewise materialised once per application.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +58,9 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
-def _corpus_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+def _corpus_and_counts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> tuple[DataFrame, dict]:
     """The encoded corpus and its rows per class, from one aggregate over the raw labels."""
-    raw = select_labeled(reviews(spark, data_dir), "text", "deceptive", keep=["review_id"])
+    raw = select_labeled(reviews(spark, data_dir), "text", "deceptive", keep=["review_id", *keep])
     rows = raw.groupBy(F.lower("label").alias("v")).count().limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} distinct labels")
@@ -73,9 +74,9 @@ def _corpus_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, d
     return encode_labels(raw, "label", mapping), counts
 
 
-def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``review_id, text, label`` with label 1 (deceptive) or 0 (truthful)."""
-    return _corpus_and_counts(spark, data_dir)[0]
+def review_corpus(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``review_id, text, label`` with label 1 (deceptive) or 0 (truthful), and the columns of ``keep``."""
+    return _corpus_and_counts(spark, data_dir, keep)[0]
 
 
 _SPLITS: dict[tuple, DataFrame] = {}
@@ -394,6 +395,24 @@ def oov_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vocabulary_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival week, the overlap of the week's own 20,000-term vocabulary with the trained one."""
+    trained = feat.build_vocabulary(train_terms(spark, data_dir), 20_000).select("term", F.lit(True).alias("_known"))
+    week = utc_week("received_at").alias("week_start")
+    weeks = read_table(spark, data_dir, "requests").select(week).distinct()
+    terms = _request_terms(spark, data_dir).select(week, "terms")
+    # The trained vocabulary has at most 20,000 terms.
+    shared = feat.top_terms_by(terms, "week_start").join(F.broadcast(trained), "term", "left").groupBy("week_start")
+    shared = shared.agg(F.count(F.lit(1)).alias("n_terms"), F.count("_known").alias("n_shared"))
+    either = F.col("n_terms") + trained.agg(F.count(F.lit(1)).alias("n")).scalar() - F.col("n_shared")
+    return (
+        weeks.join(shared, "week_start", "left")
+        .select("week_start", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_terms", "n_shared")))
+        .withColumn("jaccard", F.coalesce(F.try_divide("n_shared", either), F.lit(0.0)))
+        .orderBy("week_start")
+    )
+
+
 def term_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival week, categorical PSI of request word shares against the training reviews."""
     from textwatch.operators import drift

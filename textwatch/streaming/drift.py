@@ -1,8 +1,7 @@
 """The daily drift check as a stream.
 
-The baseline is counted beforehand from a batch table and stored. The stream keeps counts per
-(day, feature, value) as state under a watermark on ``received_at``; append mode emits a day's
-counts once, when the watermark passes the day's end. ``foreachBatch`` then compares the closed
+The baseline is frozen beforehand and stored. The stream keeps counts per (day, feature, value)
+as state under a watermark on ``received_at``; append mode emits a day's counts once, when the watermark passes the day's end. ``foreachBatch`` then compares the closed
 days with the baseline using the batch drift operators on those counts and writes the batch's
 rows under its batch id, so a rerun batch replaces its own output (exactly-once). State is per
 open day, so it is bounded by the lateness allowed.
@@ -14,50 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwatch.functions.dates import utc_day
-from textwatch.plans.monitoring import (
-    BASELINE_FIRST_DAY, BASELINE_LAST_DAY, NUMERIC_FEATURES, counted, daily_drift_long, long_features, request_features,
-)
+from textwatch.operators.baseline import drift_from_baseline, feature_rows
+from textwatch.plans.monitoring import CATEGORICAL_FEATURES, DRIFT_COLUMNS, NUMERIC_FEATURES, stored_baseline
 from textwatch.session import fresh_dir
 from textwatch.sources import versioned
 from textwatch.sources.streams import read_table_stream, run_available
 from textwatch.sources.tables import read_table
 
-CATEGORICAL_FEATURES = ("channel",)
-
 
 def day_counts(requests: DataFrame, lateness: str = "0 seconds") -> DataFrame:
     """Streaming per-(day, feature, value) counts, emitted once per closed day."""
-    feats = requests.select(
-        "received_at",
-        F.length("text").alias("text_length"),
-        "rating",
-        "nightly_rate",
-        "channel",
-    )
-    arr = F.array(
-        *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("num"), F.lit(None).cast("string").alias("cat")) for f in NUMERIC_FEATURES],
-        *[F.struct(F.lit(f).alias("feature"), F.lit(None).cast("double").alias("num"), F.col(f).cast("string").alias("cat")) for f in CATEGORICAL_FEATURES],
-    )
-    long = feats.withWatermark("received_at", lateness).select("received_at", F.inline(arr))
-    return long.groupBy(F.window("received_at", "1 day").alias("w"), "feature", "num", "cat").agg(F.count(F.lit(1)).alias("n"))
+    features = requests.select("received_at", F.length("text").alias("text_length"), "rating", "nightly_rate", "channel")
+    rows = feature_rows(features.withWatermark("received_at", lateness), NUMERIC_FEATURES, CATEGORICAL_FEATURES, "received_at")
+    return rows.groupBy(F.window("received_at", "1 day").alias("w"), "feature", "number", "category").agg(F.count(F.lit(1)).alias("n"))
 
 
 def drift_stream(spark: SparkSession, requests: DataFrame, baseline: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "0 seconds") -> None:
-    """Run the daily drift check on a request stream against a frozen baseline table.
+    """Run the daily drift check on a request stream against a stored baseline.
 
     Rows that arrive in a later micro-batch than rows newer by more than ``lateness`` may miss
     their day; rows of one micro-batch may come in any order.
     """
-    base = request_features(baseline)
-    numeric_base = counted(long_features(base, NUMERIC_FEATURES, "double"))
-    cat_base = counted(long_features(base, CATEGORICAL_FEATURES, "string"))
 
     def close_days(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(utc_day("w.start").alias("day"), "feature", "num", "cat", "n").persist()
-        numeric = counts.where(F.col("feature").isin(*NUMERIC_FEATURES)).select("day", "feature", F.col("num").alias("value"), "n")
-        cat = counts.where(F.col("feature").isin(*CATEGORICAL_FEATURES)).select("day", "feature", F.col("cat").alias("value"), "n")
+        counts = batch.select(utc_day("w.start").alias("day"), "feature", "number", "category", "n").persist()
         try:
-            versioned.write_version(daily_drift_long(numeric_base, numeric, cat_base, cat, "day", weight="n"), out_dir, batch_id)
+            drifted = drift_from_baseline(baseline, counts, "day").select("day", "feature", *DRIFT_COLUMNS)
+            versioned.write_version(drifted, out_dir, batch_id)
         finally:
             counts.unpersist()
 
@@ -96,6 +78,5 @@ def drift_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "drift_stream")
     end_marker(requests).write.parquet(f"{run}/end")
     stream = read_table_stream(spark, data_dir, "requests").unionByName(spark.readStream.schema(requests.schema).parquet(f"{run}/end"))
-    baseline = requests.where(utc_day("received_at").between(F.lit(BASELINE_FIRST_DAY), F.lit(BASELINE_LAST_DAY)))
-    drift_stream(spark, stream, baseline, f"{run}/out", f"{run}/checkpoint")
+    drift_stream(spark, stream, stored_baseline(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
     return read_results(spark, f"{run}/out")
