@@ -56,11 +56,14 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if text:
             found.append((tuple(w for _, words in stack for w in words), text))
 
-    for m in PIECE.finditer(page):
+    # No tag can end behind the last bracket, so what follows isn't searched for any.
+    last, open_ended = page.rfind(">") + 1, False
+    for m in PIECE.finditer(page, 0, last):
         if m.lastindex in (1, 6):
             texts.append(m[0])
             continue
         if m[4] is None:
+            open_ended = m.end() == last and not m[0].endswith("-->" if m[0].startswith("<!--") else ">" if m[2] is None else (f"</{m[2]}>"))
             continue
         tag = m[4].lower()
         if tag == "br":
@@ -79,13 +82,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     stack.pop()
                 names = " ".join(filter(None, (x for n in NAMES.findall(m[5]) for x in n))) if "=" in m[5] else ""
                 stack.append((tag, ["<" + tag, *re.findall(r"[a-z]+", names.lower())]))
+    if not open_ended:
+        texts.append(page[last:].partition("<!--")[0])
     end_block()
     return found
 
 
 @lru_cache(maxsize=10_000)
 def _path_places(path: tuple[str, ...]) -> list[int]:
-    return sorted({crc32(name.encode()) % PATH_SIZE for name in path})
+    """Hashed tags and names; names that training doesn't know all count as the same one."""
+    return sorted({crc32((name if name[0] == "<" or name in KNOWN_NAMES else ANY_NAME).encode()) % PATH_SIZE for name in path})
 
 
 def vectors(page_blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
@@ -215,6 +221,9 @@ OTHER_FRAMES = [
     "<select <option", "<div comments", "<div comments <p", "<section comments <div comment <p", "<div comment", "<div comment <p", "<ol comments <li comment <p",
     "<div related", "<div related <ul <li", "<div share social", "<div tags",
 ]
+KNOWN_NAMES = {name for frame in ARTICLE_FRAMES + OTHER_FRAMES for name in frame.split() if name[0] != "<"}
+#: Stands for any name that isn't known.
+ANY_NAME = "unknown"
 
 
 def training_set(pages: list[str], sequences: int = TRAINING_SEQUENCES, seed: int = 11) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -222,15 +231,25 @@ def training_set(pages: list[str], sequences: int = TRAINING_SEQUENCES, seed: in
     random = np.random.default_rng(seed)
     texts = [t for page in pages for _, t in blocks(page)] or ["text"]
     pick = lambda choices: choices[int(random.integers(len(choices)))]
+
+    def other_frame(marked: bool) -> str:
+        # Beside an article that is marked as such, a block under any name is something else.
+        if marked and random.random() < 0.5:
+            return f"{pick(('<div', '<div', '<section', '<ul'))} {ANY_NAME} {pick(('', '<p', '<p', '<div', '<ul <li', '<h2'))}"
+        return pick(OTHER_FRAMES)
+
     inputs, labels = [], []
     for _ in range(sequences):
         body = pick(("<html <body", "<html <body", "<body", ""))
         frame = pick(ARTICLE_FRAMES)
+        marked = frame not in ("", "<div")
+        if random.random() < 0.5:
+            frame = f"{frame} {ANY_NAME}" if marked and random.random() < 0.5 else f"<div {ANY_NAME} {frame}" if marked else frame
         article = [(f"{body} {frame} {pick(('<h1', '<h1', '<header <h1', '<h2'))}", 1)]
         article += [(f"{body} {frame} {pick(ARTICLE_BLOCKS)}", 1) for _ in range(int(random.integers(1, 12)))]
         if random.random() < 0.3:
             article.insert(int(random.integers(1, len(article) + 1)), (f"{body} {frame} {pick(OTHER_FRAMES)}", 0))
-        around = [[(f"{body} {other}", 0)] * int(random.integers(1, 7)) for other in (pick(OTHER_FRAMES) for _ in range(int(random.integers(0, 7))))]
+        around = [[(f"{body} {other}", 0)] * int(random.integers(1, 7)) for other in (other_frame(marked) for _ in range(int(random.integers(0, 7))))]
         cut = int(random.integers(len(around) + 1))
         rows = [("<html <head <title", 0)] * int(random.random() < 0.8)
         rows += [r for part in around[:cut] for r in part] + article * int(random.random() < 0.95) + [r for part in around[cut:] for r in part]
