@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from textwatch.llm.storage import stored
 
 #: Archives are closed once they have this many compressed bytes.
-FILE_BYTES = 64 * 2**20
-#: Payload bytes of one range, about; its pages are written by one task.
-RANGE_BYTES = 32 * 2**20
+FILE_BYTES = 16 * 2**20
+#: Payload bytes of one range, about; its pages are written by one task, to several archives.
+RANGE_BYTES = 256 * 2**20
 #: The bounds of the ranges are quantiles of so many ids, drawn by hash.
 BOUND_SAMPLE = 20_000
 #: Records carry a fixed date, so that equal pages make equal archives.
@@ -157,7 +157,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     range_of = F.pandas_udf(lambda ids: ids.map(lambda i: bisect_right(bounds, i)).astype("int32"), "int")
 
     rows = pages.withColumn("response_id", F.lit(None).cast("long")).union(responses)
-    rows = rows.withColumn("range", range_of("page_id")).repartition(len(bounds) + 1, "range").sortWithinPartitions("range", "page_id", F.col("html").isNotNull(), "html", "url")
+    rows = rows.withColumn("range", range_of("page_id")).repartition(4 * (len(bounds) + 1), "range").sortWithinPartitions("range", "page_id", F.col("html").isNotNull(), "html", "url")
     manifest = rows.select("range", "page_id", "url", "html", "response_id").mapInArrow(_writer(where), MANIFEST)
     manifest.write.parquet(f"{where}/manifest")
     return read_manifest(spark, where)
@@ -186,4 +186,5 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     files = manifest.select("folder", "file")
-    return files.repartition("file").mapInArrow(run, RECORDS)
+    # As many tasks as files; without a number, these few short rows would all go to one.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(run, RECORDS)
