@@ -1,6 +1,7 @@
 import numpy as np
 
 from textwatch.llm import html_text, pii, toxicity
+from textwatch.llm.spans import overlap_test
 
 
 def test_toxicity_learns_sentences_from_document_labels(spark, odd_docs):
@@ -93,3 +94,33 @@ def test_gradient_of_the_block_labeller():
         down = loss()
         weight[place] += 1e-3
         assert abs((up - down) / 2e-3 - found[place]) < 1e-2 * max(1, abs(found[place]))
+
+
+def test_blocks_under_unknown_names_are_not_the_article():
+    rng = np.random.default_rng(8)
+    words = lambda n: " ".join("".join(chr(97 + k) for k in rng.integers(0, 26, rng.integers(2, 9))) for _ in range(n))
+    labeller = html_text.BlockLabeller()
+    labeller.fit(*html_text.training_set([f"<p>{words(int(n))}</p>" for n in rng.integers(3, 60, 40)]))
+    for name in ("responses", "disqus", "topnav", "masthead", "gdpr", "trending", "x9-rail", "comments"):
+        title, first, second = words(5), words(40), words(30)
+        page = f"<body><header><p>{words(2)}</p></header><article><h1>{title}</h1><p>{first}</p><p>{second}</p></article><div class='{name}'><p>{words(20)}</p><p>{words(30)}</p></div></body>"
+        found = html_text.blocks(page)
+        kept = labeller.label([html_text.vectors(found)])[0]
+        assert [t for (_, t), k in zip(found, kept) if k] == [title, first, second], name
+
+
+def test_unclosed_markup_is_read_once():
+    assert [t for _, t in html_text.blocks("<p>one<!-- two <p>three")] == ["one"]
+    assert [t for _, t in html_text.blocks("<p>one</p><script>two <b>three</b>")] == ["one"]
+    assert [t for _, t in html_text.blocks("<p>one</p>two < three <p four <!-- five")] == ["one", "two < three <p four"]
+    assert len(html_text.blocks("<a b " * 200_000)) == 1
+
+
+def test_overlaps_equal_comparing_with_every_span():
+    rng = np.random.default_rng(9)
+    spans = [("x", int(a), int(a + n)) for a, n in zip(rng.integers(0, 300, 40), rng.integers(1, 9, 40))]
+    overlaps = overlap_test(spans)
+    for start in range(310):
+        for end in (start + 1, start + 5):
+            assert overlaps(start, end) == any(a < end and start < b for _, a, b in spans)
+    assert not overlap_test([])(0, 5)

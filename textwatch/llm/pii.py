@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from textwatch.llm.spans import overlap_test
+
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = ["none", *KINDS]
 
@@ -251,9 +253,10 @@ def find_personal_data(docs: DataFrame, field: RandomField) -> DataFrame:
             return spans
         chances = field.probabilities(tokens)
         follows = set(tokens.chain[:, 1].tolist())
+        covered = [overlap_test(spans) for spans in known]
         for node in np.flatnonzero(chances[:, 1:].max(axis=1) >= REPORTED_FROM).tolist():
             document, start, end = int(tokens.document[node]), int(tokens.start[node]), int(tokens.end[node])
-            if any(a < end and start < b for _, a, b in known[document]):
+            if covered[document](start, end):
                 continue
             kind = LABELS[int(chances[node].argmax())]
             own = spans[document]

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from textwatch.llm.bpe import ForcedBoundaryEncoder
+from textwatch.llm.spans import overlap_test
 
 KINDS = ["assign", "access", "hex", "random"]
 PLACEHOLDER = "[secret]"
@@ -50,9 +51,9 @@ def secret_spans(text: str, encoder: ForcedBoundaryEncoder) -> list[tuple[str, i
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    patterns = list(found)
+    known = overlap_test(found)
     for m in LONG_STRING.finditer(text):
-        if IDENTIFIER.fullmatch(m[0]) or any(a < m.end() and m.start() < b for _, a, b in patterns):
+        if IDENTIFIER.fullmatch(m[0]) or known(*m.span()):
             continue
         if len(m[0]) < MIN_CHARS_PER_TOKEN * len(encoder.encode(m[0].encode())) / 4:
             found.append(("random", *m.span()))
