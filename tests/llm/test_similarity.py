@@ -56,7 +56,9 @@ def test_join_at_a_low_threshold(spark):
     assert similar_documents(docs, threshold=0.5).where("n_links = 1").count() >= 78
 
 
-def test_leaks_with_and_without_an_edit(spark, odd_docs):
+@pytest.mark.parametrize("portion", [250_000, 60])
+def test_leaks_with_and_without_an_edit(spark, odd_docs, monkeypatch, portion):
+    monkeypatch.setattr("textwatch.llm.decontamination.PORTION_WORDS", portion)
     rng = np.random.default_rng(4)
     items = [words(rng, n) for n in (5, 9, 14, 30, 60, 90)] + [["too", "short"]]
     docs = []

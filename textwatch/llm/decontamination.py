@@ -24,8 +24,9 @@ BLOCK_BITS = 64 // (RADIUS + 1)
 #: (least shingles of an item, shingles in a window, step of the grid), from long items to short.
 #: Windows are odd, so that each bit has a majority.
 WINDOWS = [(23, 13, 8), (10, 5, 4), (1, 1, 1)]
-#: Items are looked up in portions of so many, each small enough to send to every executor.
-PORTION_ITEMS = 5_000
+#: Items are looked up in portions of about so many words. A word gives up to four index entries
+#: of some 60 bytes, so that a portion takes 64 MB on every executor it is sent to.
+PORTION_WORDS = 250_000
 
 _ONES = 0x0101010101010101
 
@@ -75,11 +76,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     each once. Texts and items that are null or have fewer than five words never match.
     """
     items = benchmark.select("item_id", word_codes(F.col("text")).alias("item")).where(F.size("item") >= SHINGLE)
+    items = items.withColumn("item_key", F.xxhash64("item_id", "item")).dropDuplicates(["item_key"])
     codes = docs.select("doc_id", word_codes(F.col("text")).alias("codes")).where(F.size("codes") >= SHINGLE)
-    portions = -(-benchmark.count() // PORTION_ITEMS)
+    portions = -(-(items.agg(F.sum(F.size("item"))).first()[0] or 0) // PORTION_WORDS)
     found = []
     for portion in range(portions):
-        part = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(portions)) == portion)
+        part = items.where(F.pmod("item_key", F.lit(portions)) == portion)
         upper = None
         for least, shingles, step in WINDOWS:
             size = F.size("item") - SHINGLE + 1
@@ -91,7 +93,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     if not found:
         return codes.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0.0).alias("similarity"))
     # Stored, since the optimiser would otherwise compare stretches before their fingerprints.
-    pairs = stored(reduce(DataFrame.union, found).distinct(), "leaks")
+    pairs = stored(reduce(DataFrame.union, found).distinct(), "leaks").join(items.select("item_key", "item"), "item_key")
     shared = F.size(F.array_intersect(_weighted(F.col("stretch")), _weighted(F.col("item"))))
     total = F.size("stretch") + F.size("item") - 2 * (SHINGLE - 1) - shared
     scored = pairs.where(F.size("stretch") >= SHINGLE).withColumn("similarity", shared / total)
@@ -99,13 +101,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
 
 
 def _matches(codes: DataFrame, items: DataFrame, shingles: int, step: int) -> DataFrame:
-    """Stretches (doc_id, item_id, stretch, item) whose windows lie within the radius."""
+    """Stretches (doc_id, item_id, item_key, stretch) whose windows lie within the radius."""
     last = F.greatest(F.size("item") - SHINGLE + 1 - shingles, F.lit(0))
     of_items = _simhash(items.withColumn("offset", F.explode(F.sequence(F.lit(0), last))), "item", "offset", shingles)
-    of_items = of_items.select("item_id", "item", "offset", F.col("fingerprint").alias("item_print"), F.explode(_index_keys("fingerprint")).alias("key"))
+    of_items = of_items.select("item_id", "item_key", F.size("item").alias("n_words"), "offset", F.col("fingerprint").alias("item_print"), F.explode(_index_keys("fingerprint")).alias("key"))
     last = F.greatest(F.size("codes") - SHINGLE + 1 - shingles, F.lit(0))
     windows = _simhash(codes.withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(step)))), "codes", "at", shingles)
     probes = windows.withColumn("key", F.explode(_index_keys("fingerprint")))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    return probes.join(F.broadcast(of_items), "key").where(near).select("doc_id", "item_id", F.slice("codes", start + 1, F.size("item")).alias("stretch"), "item")
+    return probes.join(F.broadcast(of_items), "key").where(near).select("doc_id", "item_id", "item_key", F.slice("codes", start + 1, F.col("n_words")).alias("stretch"))
