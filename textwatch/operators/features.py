@@ -111,13 +111,20 @@ def build_vocabulary(terms_df: DataFrame, max_features: int = 20_000, terms_col:
     )
 
 
-def group_term_counts(terms_df: DataFrame, by: str, terms_col: str = "terms") -> DataFrame:
-    """``by, term, occurrences, df`` of each group's rows, from one pass over the terms."""
+def group_term_counts(terms_df: DataFrame, *by: str, terms_col: str = "terms") -> DataFrame:
+    """``by..., term, occurrences, df`` of each group's rows, from one pass over the terms."""
     occurrences = F.transform(terms_col, lambda t: F.struct(t.alias("term"), F.lit(0).alias("first")))
     rows = F.transform(F.array_distinct(terms_col), lambda t: F.struct(t.alias("term"), F.lit(1).alias("first")))
-    entries = terms_df.select(by, F.explode_outer(F.concat(occurrences, rows)).alias("_e")).where(F.col("_e").isNotNull())
+    entries = terms_df.select(*by, F.explode_outer(F.concat(occurrences, rows)).alias("_e")).where(F.col("_e").isNotNull())
     count = lambda first: F.count(F.when(F.col("_e.first") == first, 1))
-    return entries.groupBy(by, F.col("_e.term").alias("term")).agg(count(0).alias("occurrences"), count(1).alias("df"))
+    return entries.groupBy(*by, F.col("_e.term").alias("term")).agg(count(0).alias("occurrences"), count(1).alias("df"))
+
+
+def vocabulary_idf(terms_df: DataFrame, max_features: int = 20_000, terms_col: str = "terms") -> DataFrame:
+    """``term, df, idf`` of the vocabulary that ``build_vocabulary`` gives, from one pass over the terms."""
+    top = group_term_counts(terms_df, terms_col=terms_col).orderBy(F.desc("occurrences"), F.asc("term")).limit(max_features)
+    n = terms_df.count()
+    return top.select("term", "df", (F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
 
 
 #: Groups are first ranked in so many parts, so that no task ranks all terms of a group.

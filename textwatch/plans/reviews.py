@@ -177,9 +177,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed inverse document frequency of each vocabulary term."""
-    terms = train_terms(spark, data_dir)
-    vocab = feat.build_vocabulary(terms, 20_000)
-    return feat.idf_table(terms, vocab)
+    return feat.vocabulary_idf(train_terms(spark, data_dir))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +189,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length tf-idf weights of every request text over the review vocabulary."""
-    terms = train_terms(spark, data_dir)
-    vocab = feat.build_vocabulary(terms, 20_000)
-    weights = feat.idf_table(terms, vocab)
+    weights = feat.vocabulary_idf(train_terms(spark, data_dir))
     requests = spread(read_table(spark, data_dir, "requests").where(F.col("text").isNotNull()))
     req_terms = feat.add_terms(requests.select("request_id", "received_at", "text"), "text", "terms")
     return feat.tfidf_long(req_terms, weights, ["request_id", "received_at"])
