@@ -16,6 +16,7 @@ import json
 import os
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from textwatch.llm.batches import map_texts
+
 #: Fragments remembered by one worker; the memo starts anew beyond that.
 MEMO_FRAGMENTS = 200_000
 
@@ -70,11 +73,8 @@ class ForcedBoundaryEncoder:
     """Encodes with one byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.path = path
         self.token_bytes, added = _read_tokens(path)
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.special = list(added.values())
         ranks = {t: i for i, t in enumerate(self.token_bytes) if t and i not in added}
         self.words = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
@@ -93,6 +93,15 @@ class ForcedBoundaryEncoder:
             wide[first, low : high + 1] = True
         self.after_wide_space = wide.ravel()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The full tokenizer, read once a text holds a special token."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def fragments(self, data: bytes) -> list[bytes]:
         """The text's bytes, cut at every forced boundary."""
         raw = np.frombuffer(data, dtype=np.uint8)
@@ -148,7 +157,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
             rest = pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1])
             yield _with_column(rest, ids, pa.array(coded, pa.binary()))
 
-    return source.mapInArrow(run, source.schema)
+    return map_texts(source, run, source.schema)
 
 
 def decode(coded: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -162,4 +171,4 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
             texts = [decoder.decode(x.as_py() or b"") for x in batch.column(ids)]
             yield _with_column(batch, text, pa.array(texts, pa.string()))
 
-    return coded.mapInArrow(run, schema)
+    return map_texts(coded, run, schema)

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from textwatch.llm.batches import map_texts
 from textwatch.llm.components import components
 from textwatch.llm.keyed_rows import split_by_keys
 from textwatch.llm.shingles import shingle_set
@@ -182,7 +183,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: fl
     or have no words link to nothing. Rows that share a doc_id are documents of their own.
     """
     texts = docs.select("doc_id", "text")
-    signed = stored(texts.mapInArrow(_signatures, "doc_id long, vertex binary, n_shingles long, labels binary, sketch binary"), "forest")
+    signed = stored(map_texts(texts, _signatures, "doc_id long, vertex binary, n_shingles long, labels binary, sketch binary"), "forest")
     vertices = signed.where("vertex is not null").groupBy("vertex").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("labels").alias("labels"), F.first("sketch").alias("sketch"),
@@ -205,8 +206,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: fl
     members = members.select(F.col("first_id").alias("doc_id"), "component", "vertex", "copies", "blocks", "block")
     # Most texts have no candidate and aren't shuffled.
     candidates, _ = split_by_keys(texts, sizes.select(F.col("first_id").alias("doc_id")), "doc_id")
-    with_sets = candidates.join(members, "doc_id").mapInArrow(
-        _add_shingles, "doc_id long, component long, vertex binary, copies long, blocks int, block int, shingles binary"
+    with_sets = map_texts(
+        candidates.join(members, "doc_id"), _add_shingles, "doc_id long, component long, vertex binary, copies long, blocks int, block int, shingles binary"
     )
     with_sets = with_sets.select(
         "component", "block", "vertex", "copies", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from textwatch.llm.batches import map_texts
 from textwatch.llm.bpe import ForcedBoundaryEncoder
 from textwatch.llm.storage import stored
 
@@ -99,7 +100,7 @@ def measure(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
             added = [pa.array(c, k) for c, k in zip(columns, kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *COUNTS, *MEASURES])
 
-    return docs.mapInArrow(run, schema.schema)
+    return map_texts(docs, run, schema.schema)
 
 
 def _length_class() -> Column:

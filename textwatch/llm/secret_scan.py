@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from textwatch.llm.batches import map_texts
 from textwatch.llm.bpe import ForcedBoundaryEncoder
 from textwatch.llm.spans import overlap_test
 
@@ -71,7 +72,7 @@ def _over_texts(docs: DataFrame, tokenizer: str, column: str, of: Callable, kind
             columns = {n: batch.column(n) for n in kept} | {column: values}
             yield pa.RecordBatch.from_arrays([columns[n] for n in schema.names], names=schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return map_texts(docs, run, schema)
 
 
 def find_secrets(docs: DataFrame, tokenizer: str) -> DataFrame:
