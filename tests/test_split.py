@@ -3,7 +3,8 @@ import math
 
 import pytest
 
-from textwatch.operators.split import assign_split, split_sizes
+from textwatch.operators import split
+from textwatch.operators.split import assign_split, class_quotas, split_sizes
 
 
 @pytest.mark.parametrize(
@@ -74,3 +75,35 @@ def test_unstratified(spark):
     df = spark.createDataFrame([(k, 1) for k in range(11)], "key long, label int")
     got = assign_split(df, "key", None).groupBy("split").count().collect()
     assert {r["split"]: r["count"] for r in got} == {"train": 8, "test": 3}
+
+
+@pytest.mark.parametrize("rows_of", [lambda c: 2 + c * c % 11, lambda c: 7])
+def test_distributed_quotas_equal_split_sizes(spark, rows_of):
+    """Also with equal classes, whose remainders all tie."""
+    counts = {c: rows_of(c) for c in range(300)}
+    labels = spark.createDataFrame([(c,) for c, n in counts.items() for _ in range(n)], "_label long")
+    for test_size in (0.2, 0.37):
+        if min(sum(counts.values()) * test_size, sum(counts.values()) * (1 - test_size)) < len(counts):
+            continue
+        quotas, n = class_quotas(labels, test_size)
+        assert n == sum(counts.values())
+        assert {r["_label"]: r["_quota"] for r in quotas.collect()} == {c: q[0] for c, q in split_sizes(counts, test_size).items()}
+
+
+def test_distributed_quotas_refuse_what_split_sizes_refuses(spark):
+    for labels in ([], [(None,), (None,), (1,), (1,)], [(1,), (1,), (1,), (2,)], [(1,), (1,), (2,), (2,)]):
+        with pytest.raises(ValueError):
+            class_quotas(spark.createDataFrame(labels, "_label long"))
+
+
+def test_many_classes_are_split_alike(spark, monkeypatch):
+    df = spark.createDataFrame([(k, k % 40) for k in range(997)], "key long, label long")
+    expected = {tuple(r) for r in assign_split(df, "key", "label").collect()}
+    monkeypatch.setattr(split, "MAX_CLASSES", 39)
+    assert {tuple(r) for r in assign_split(df, "key", "label").collect()} == expected
+
+
+def test_more_classes_than_are_collected(spark):
+    df = spark.range(1_200_000).selectExpr("id AS key", "id % 200000 AS label")
+    sides = assign_split(df, "key", "label").groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in sides} == {"train": 960_000, "test": 240_000}
