@@ -17,6 +17,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from textwatch.llm.batches import map_texts
+
 WINDOW = 32
 #: A window is a feature if it is the rarest of so many frames of ``WINDOW`` neighbours.
 MIN_WINS = 8
@@ -98,7 +100,7 @@ def class_counts(docs: DataFrame, text: str = "text") -> list[int]:
                     counts += np.bincount(classes[valid], minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(counts)], names=["class", "n"])
 
-    rows = docs.select(text).mapInArrow(run, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).collect()
+    rows = map_texts(docs.select(text), run, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).collect()
     found = {r["class"]: r["n"] for r in rows}
     return [found.get(k, 0) for k in range(CLASSES)]
 
@@ -161,7 +163,7 @@ def with_fingerprint(docs: DataFrame, counts: list[int], text: str = "text", nam
             kept = [n for n in schema.names if n != name]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), found], names=[*kept, name])
 
-    return docs.mapInArrow(run, schema)
+    return map_texts(docs, run, schema)
 
 
 def similarity(a: bytes | None, b: bytes | None) -> float:
