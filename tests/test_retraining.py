@@ -90,6 +90,12 @@ def test_moderation_queue_gives_the_greatest_contributions(spark, small_dir):
         assert [by_term[t] for t in r["reasons"]] == pytest.approx([x for x, _ in expected], rel=1e-9)
 
 
+def test_moderation_queue_filters_after_scoring(spark, small_dir):
+    plan = audits.moderation_queue(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [line for line in filters if "regexp_extract_all" in line]
+
+
 def test_hotel_agreement_covers_all_judged_texts(spark, small_dir):
     rows = audits.hotel_verdict_agreement(spark, small_dir).collect()
     whole = {r["class"]: r for r in audits.evaluate_model_on_audits(spark, small_dir).collect()}["accuracy"]

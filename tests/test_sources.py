@@ -3,6 +3,7 @@ import tempfile
 
 from textwatch.sources import versioned
 from textwatch.sources.streams import read_table_stream, run_available
+from textwatch.sources.tables import ROWS_PER_TASK, spread
 
 
 def test_versioned_table_reads_latest_committed(spark):
@@ -34,3 +35,10 @@ def test_stream_of_a_table_stored_as_a_folder(spark):
     )
     run_available(query)
     assert sorted(r["k"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_many_rows_in_few_partitions_are_spread(spark):
+    one = spark.range(0, 10, 1, 1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(one, ROWS_PER_TASK * 3 * cores + 1).rdd.getNumPartitions() == 3 * cores + 1
