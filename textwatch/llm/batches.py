@@ -7,18 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-#: An Arrow batch ends once it holds so many bytes. It exists several times over, in the JVM and in Python.
-BATCH_BYTES = 4 << 20
-_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+from textwatch.session import BATCH_BYTES, bound_batches
 
+__all__ = ["BATCH_BYTES", "map_texts"]
 
-def map_texts(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``rows.mapInArrow(run, schema)`` in small batches; a longer text is a batch of its own.
 
-    Spark reads the limit when the result is computed, so it stays set in the session. A session
-    that sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself keeps its value.
-    """
-    conf = rows.sparkSession.conf
-    if conf.get(_LIMIT, None) is None:
-        conf.set(_LIMIT, str(BATCH_BYTES))
+def map_texts(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` in batches of at most ``BATCH_BYTES``, or of one longer text."""
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
