@@ -64,6 +64,13 @@ def test_source_holdout_equals_training_on_the_other_sources(spark, small_dir):
     assert [r[c] for c in retraining.SCORES] == pytest.approx(scores([(t["label"], int(t["p"] > 0.5)) for t in test]), abs=0.02)
 
 
+def test_source_holdout_makes_term_vectors_once(spark, small_dir, monkeypatch):
+    made, make = [], feat.CountVectorizerModel.from_vocabulary
+    monkeypatch.setattr(feat.CountVectorizerModel, "from_vocabulary", lambda words, **names: made.append(len(words)) or make(words, **names))
+    rows = retraining.source_holdout_report(spark, small_dir).collect()
+    assert len(made) == 1 < sum(r["accuracy"] is not None for r in rows)
+
+
 def test_moderation_queue_gives_the_greatest_contributions(spark, small_dir):
     _, model = reviews.review_model(spark, small_dir)
     rows = audits.moderation_queue(spark, small_dir).collect()
