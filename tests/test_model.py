@@ -28,6 +28,18 @@ def test_one_class_raises(spark):
         fit_text_classifier(train)
 
 
+def test_fit_takes_the_idf_from_term_vectors(spark, monkeypatch):
+    # Texts made up for the test.
+    train = spark.createDataFrame([("clean clean room", 1), ("clean lobby", 0), ("noisy room", 0), ("", 1)], "text string, label int")
+    terms = feat.add_terms(train)
+    expected = {r["term"]: r["idf"] for r in feat.idf_table(terms, feat.build_vocabulary(terms)).collect()}
+    passes, explode = [], feat.explode_terms
+    monkeypatch.setattr(feat, "explode_terms", lambda *args, **kwargs: passes.append(1) or explode(*args, **kwargs))
+    model = fit_text_classifier(train)
+    assert len(passes) == 1
+    assert dict(zip(model.vocabulary, model.idf)) == pytest.approx(expected)
+
+
 def test_fit_reaches_the_optimum_and_round_trips(spark, small_dir, tmp_path):
     from textwatch.plans.reviews import train_rows
 
