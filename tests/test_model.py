@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textwatch.operators import features as feat
+from textwatch.operators import features as feat, model as model_operators
 from textwatch.operators.model import TextModel, fit_text_classifier, score_verdicts
 
 
@@ -40,6 +40,10 @@ def test_fit_takes_the_idf_from_term_vectors(spark, monkeypatch):
     assert dict(zip(model.vocabulary, model.idf)) == pytest.approx(expected)
 
 
+def test_fit_gives_every_core_equally_many_partitions():
+    assert [model_operators.fit_partitions(n, 8) for n in (0, 1, 50_000, 50_001, 195_000, 400_001)] == [1, 1, 1, 8, 8, 16]
+
+
 def test_fit_reaches_the_optimum_and_round_trips(spark, small_dir, tmp_path):
     from textwatch.plans.reviews import train_rows
 
