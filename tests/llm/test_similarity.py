@@ -1,12 +1,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from textwatch.llm.components import components
 from textwatch.llm.decontamination import find_leaks
-from textwatch.llm.jaccard_join import prefix_length, similar_documents
+from textwatch.llm.jaccard_join import _alike, _matched_neighbours, prefix_length, similar_documents
 from textwatch.llm.sharding import assign_shards
 from textwatch.llm.shingles import shingle_set
 
@@ -56,6 +57,16 @@ def test_join_at_a_low_threshold(spark):
     assert similar_documents(docs, threshold=0.5).where("n_links = 1").count() >= 78
 
 
+def test_trees_match_by_labels_alone_and_sketches_come_later():
+    labels = [b"\0aab", b"\0aac", b"\0abc", b"\1abc"]
+    parts = [pa.record_batch({"label": labels[k : k + 2], "node": pa.array([k, k + 1])}) for k in (0, 2)]
+    edges = pa.Table.from_batches(_matched_neighbours(2)(iter(parts))).to_pylist()
+    assert edges == [{"a": 0, "b": 1}]
+    near, far = b"\0" * 16, b"\x0f" * 16
+    pairs = pa.record_batch({"a": [1, 2], "b": [3, 4], "sketch_a": [near, near], "sketch_b": [near, far]})
+    assert [b.to_pylist() for b in _alike(0.8)(iter([pairs]))] == [[{"a": 1, "b": 3}]]
+
+
 @pytest.mark.parametrize("portion", [250_000, 60])
 def test_leaks_with_and_without_an_edit(spark, odd_docs, monkeypatch, portion):
     monkeypatch.setattr("textwatch.llm.decontamination.PORTION_WORDS", portion)

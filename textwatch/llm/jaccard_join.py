@@ -5,7 +5,8 @@
 2. Each tree is a prefix trie, held as the sorted list of its labels. Neighbours in the list
    match when they share a long enough prefix. The prefix starts at the whole label and is
    shortened until a pair at the threshold is found with the target recall. A sketch of all
-   MinHash values drops neighbours that only share a passage.
+   MinHash values then drops matches that only share a passage. The lists hold no sketches:
+   they have a row for every tree, and few vertices match.
 3. Matched vertices form candidate groups. Within a group, the exact similarity of every pair
    is computed, in blocks of bounded size, so that large groups spread over many tasks.
 
@@ -81,7 +82,7 @@ def _fixed(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)
 
 
-def _matched_neighbours(prefix: int, threshold: float):
+def _matched_neighbours(prefix: int):
     """Edges between neighbours of the sorted labels that share ``prefix`` values of one tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,20 +90,29 @@ def _matched_neighbours(prefix: int, threshold: float):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            label, sketch = (_fixed(batch.column(k)) for k in ("label", "sketch"))
-            node = batch.column("node").to_numpy()
+            label, node = _fixed(batch.column("label")), batch.column("node").to_numpy()
             if last is not None:
-                label, sketch, node = (np.concatenate([x, y]) for x, y in zip(last, (label, sketch, node)))
-            last = tuple(x[-1:].copy() for x in (label, sketch, node))
-            match = (label[1:, : 1 + prefix] == label[:-1, : 1 + prefix]).all(axis=1)
-            at = np.flatnonzero(match)
-            differ = np.bitwise_count(sketch[at + 1] ^ sketch[at]).sum(axis=1) / SKETCH_BITS
-            at = at[1 - 2 * differ >= threshold - SKETCH_MARGIN - 1e-6]
+                label, node = (np.concatenate([x, y]) for x, y in zip(last, (label, node)))
+            last = tuple(x[-1:].copy() for x in (label, node))
+            at = np.flatnonzero((label[1:, : 1 + prefix] == label[:-1, : 1 + prefix]).all(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(node[at + 1])], names=["a", "b"])
 
     return run
 
 
+def _alike(threshold: float):
+    """Edges whose sketches don't rule out the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            differ = np.bitwise_count(_fixed(batch.column("sketch_a")) ^ _fixed(batch.column("sketch_b"))).sum(axis=1) / SKETCH_BITS
+            yield batch.select(["a", "b"]).filter(pa.array(1 - 2 * differ >= threshold - SKETCH_MARGIN - 1e-6))
+
+    return run
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Number of common shingles of every two sets."""
     if len(sets) == 2:
@@ -141,15 +151,18 @@ def _verified(threshold: float):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for row in zip(*(batch.column(k) for k in ("component", "i", "j", "block", "vertex", "copies", "shingles"))):
-                yield tuple(x.as_py() for x in row)
+            for row in zip(*(batch.column(k) for k in ("component", "i", "j", "block", "vertex", "copies", "text"))):
+                *place, vertex, copies, text = (x.as_py() for x in row)
+                shingles = shingle_set(text)
+                # Another document may share the id of the one that stands for the vertex.
+                if hashlib.md5(shingles.tobytes()).digest() == vertex:
+                    yield *place, vertex, copies, shingles
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, i, j), group in groupby(rows(batches), key=lambda r: r[:3]):
-            _, _, _, block, vertex, copies, shingles = zip(*group)
+            _, _, _, block, vertex, copies, sets = zip(*group)
             if len(vertex) < 2:
                 continue
-            sets = [np.frombuffer(s, dtype=np.uint64) for s in shingles]
             size = np.array([len(s) for s in sets], dtype=np.float64)
             # |A & B| >= t (|A| + |B|) / (1 + t) says the same as |A & B| / |A | B| >= t.
             linked = _shared(sets) >= threshold * (size[:, None] + size[None, :]) / (1 + threshold) - 1e-6
@@ -164,16 +177,6 @@ def _verified(threshold: float):
     return run
 
 
-def _add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace texts by their shingles, where these are the vertex's own."""
-    for batch in batches:
-        sets = [shingle_set(t.as_py()).tobytes() for t in batch.column("text")]
-        own = pa.array([hashlib.md5(s).digest() == v.as_py() for s, v in zip(sets, batch.column("vertex"))], pa.bool_())
-        names = [n for n in batch.schema.names if n != "text"]
-        columns = [*(batch.column(n) for n in names), pa.array(sets, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=[*names, "shingles"]).filter(own)
-
-
 def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: float = 0.995) -> DataFrame:
     """Columns (doc_id, class_id, n_links), one row per row of ``docs`` (doc_id, text).
 
@@ -184,18 +187,24 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: fl
     """
     texts = docs.select("doc_id", "text")
     signed = stored(map_texts(texts, _signatures, "doc_id long, vertex binary, n_shingles long, labels binary, sketch binary"), "forest")
-    vertices = signed.where("vertex is not null").groupBy("vertex").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("labels").alias("labels"), F.first("sketch").alias("sketch"),
-    )
+    signed_texts = signed.where("vertex is not null")
+    vertices = signed_texts.groupBy("vertex").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
     vertices = stored(vertices, "forest")
 
     # In the trees, a vertex goes by a short hash. Two that share one only become candidates.
     node = F.xxhash64("vertex").alias("node")
-    trees = vertices.select(node, "labels", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    # Copies have the same labels. Those of texts without a copy aren't shuffled to find that out.
+    copied, single = split_by_keys(signed_texts.select("vertex", "labels", "sketch"), vertices.where("copies > 1").select("vertex"), "vertex")
+    signatures = single.union(copied.dropDuplicates(["vertex"]))
+    trees = signatures.select(node, "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     label = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(labels, tree * {LABEL_VALUES} + 1, {LABEL_VALUES})"))
-    sorted_labels = trees.select(label.alias("label"), "node", "sketch").repartitionByRange("label", "node").sortWithinPartitions("label", "node")
-    matched = sorted_labels.mapInArrow(_matched_neighbours(prefix_length(threshold, target_recall), threshold), "a long, b long")
+    sorted_labels = trees.select(label.alias("label"), "node").repartitionByRange("label", "node").sortWithinPartitions("label", "node")
+    matched = sorted_labels.mapInArrow(_matched_neighbours(prefix_length(threshold, target_recall)), "a long, b long")
+    matched = stored(matched.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "forest")
+    ends = matched.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sketches = split_by_keys(signed_texts.select(node, "sketch"), ends, "node")[0].dropDuplicates(["node"])
+    matched = matched.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+    matched = matched.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(threshold), "a long, b long")
     groups = stored(components(matched).toDF("node", "component"), "forest")
 
     sizes = stored(vertices.select(node, "vertex", "copies", "first_id", "n_shingles").join(groups, "node").drop("node"), "forest")
@@ -206,14 +215,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, target_recall: fl
     members = members.select(F.col("first_id").alias("doc_id"), "component", "vertex", "copies", "blocks", "block")
     # Most texts have no candidate and aren't shuffled.
     candidates, _ = split_by_keys(texts, sizes.select(F.col("first_id").alias("doc_id")), "doc_id")
-    with_sets = map_texts(
-        candidates.join(members, "doc_id"), _add_shingles, "doc_id long, component long, vertex binary, copies long, blocks int, block int, shingles binary"
-    )
-    with_sets = with_sets.select(
-        "component", "block", "vertex", "copies", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    # Texts are shuffled, and not their shingles, which take several times the room.
+    in_blocks = candidates.join(members, "doc_id").select(
+        "component", "block", "vertex", "copies", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other")
-    in_blocks = with_sets.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "vertex")
-    verified = stored(in_blocks.mapInArrow(_verified(threshold), "a binary, b binary, links long"), "forest")
+    in_blocks = in_blocks.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "vertex")
+    verified = stored(map_texts(in_blocks, _verified(threshold), "a binary, b binary, links long"), "forest")
 
     classes = components(verified.select("a", "b")).toDF("vertex", "component")
     links = verified.groupBy(F.col("a").alias("vertex")).agg(F.sum("links").alias("links"))
