@@ -34,8 +34,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     classes = jaccard_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
     classes = stored(classes.groupBy(F.col("doc_id").alias("_row")).agg(F.min("class_id").alias("first"), F.count("*").alias("n")), "pipeline")
-    rest, alone = split_by_keys(keyed, classes.where("_row <> first or n > 1").select("_row"), "_row")
-    rest = rest.join(classes.where("_row <> first").select("_row"), "_row", "left_anti").dropDuplicates(["_row"])
+    listed = classes.where("_row <> first or n > 1").select("_row")
+    rest, alone = split_by_keys(keyed, listed, "_row")
+    # Most of the rest goes. Only the texts that stay are shuffled, to leave one of equal rows.
+    staying = stored(split_by_keys(classes.where("_row = first").select("_row"), listed, "_row")[0], "pipeline")
+    rest = split_by_keys(rest, staying, "_row")[0].join(staying, "_row", "left_semi").dropDuplicates(["_row"])
     return alone.select(docs.columns).union(rest.select(docs.columns))
 
 

@@ -15,3 +15,8 @@ def test_rows_are_picked_exactly(spark, monkeypatch, pieces):
     left = [r["doc_id"] for r in keyed_rows.without_keys(rows, keys, "doc_id").collect()]
     assert sorted(k for k in left if k is not None) == [k for k in range(20_000) if k % 3 and k % 50] and left.count(None) == 400
     assert keyed_rows.without_keys(rows, keys.limit(0), "doc_id").count() == 20_000
+
+
+def test_few_rows_are_compared_needlessly(spark):
+    maybe, _ = keyed_rows.split_by_keys(spark.range(100_000), spark.range(100_000, 120_000), "id")
+    assert maybe.count() < 500

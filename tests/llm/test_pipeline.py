@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from textwatch.llm.keyed_rows import split_by_keys
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,21 @@ def test_one_of_each_class_of_similar_documents_stays(spark, prose, folder):
     assert [texts.count(t) for t in (b, c, d, None, "")] == [1, 1, 1, 2, 1]
 
 
+def test_texts_of_copies_that_go_are_not_shuffled(spark, prose, folder, monkeypatch):
+    looked_up = []
+
+    def split(rows, keys, column):
+        looked_up.append((rows.columns, split_by_keys(rows, keys, column)))
+        return looked_up[-1][1]
+
+    monkeypatch.setattr(corpus_pipeline, "split_by_keys", split)
+    a, b = prose(80), prose(80)
+    docs = table(spark, [(k, a) for k in range(200)] + [(500, b), (500, b)])
+    assert corpus_pipeline.near_duplicates(spark, docs, folder).count() == 2
+    texts = [maybe for columns, (maybe, _) in looked_up if "text" in columns][-1]
+    assert 2 <= texts.count() <= 10
+
+
 def test_documents_with_a_benchmark_item_go(spark, prose, folder):
     item = spark.read.parquet(f"{folder}/benchmark.parquet").where("item_id = 1").first()["text"]
     docs = table(spark, [(1, f"{prose(10)} {item} {prose(5)}"), (2, prose(40)), (None, prose(40)), (3, None), (4, "")])
